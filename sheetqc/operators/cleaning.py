@@ -67,7 +67,8 @@ def mask_from_date(df: DataFrame, column: str, threshold: str, flag_name: str |
     return mask_rows(df, date_cutoff_flag(df, column, threshold), flag_name)
 
 
-def number_rows(df: DataFrame, partition_by: str = "_site", order_by: str = "_row", name: str = "pos") -> DataFrame:
+def number_rows(df: DataFrame, partition_by: str = "_site", order_by: str = "_row", name: str = "pos",
+                bucket_rows: int = NUMBERING_BUCKET) -> DataFrame:
     """Give each row its 1-based position among rows of the same ``partition_by`` value.
 
     ``order_by`` must be a unique integer key. Rows are grouped into buckets of
@@ -75,7 +76,7 @@ def number_rows(df: DataFrame, partition_by: str = "_site", order_by: str = "_ro
     task, even when one site holds most rows) and shifted by the row count of
     the site's earlier buckets, taken from a small per-bucket count table.
     """
-    bucket = F.floor(F.col(order_by) / F.lit(NUMBERING_BUCKET)).cast("long")
+    bucket = F.floor(F.col(order_by) / F.lit(bucket_rows)).cast("long")
     keyed = df.withColumn("_bucket", bucket)
     counts = keyed.groupBy(partition_by, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(partition_by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
