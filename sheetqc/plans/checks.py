@@ -254,3 +254,18 @@ def context_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         ))
     out = union_all(parts, spark)
     return out.where(F.col("no_context") | F.col("blank_site_id") | F.col("blank_depth"))
+
+
+def date_order_violations(df: DataFrame, table: str, x: str, y: str, diagnosis: str | None = None) -> DataFrame:
+    """The date-order check on any table with a ``_row`` address and text columns ``x`` and ``y``.
+
+    A finding on ``x`` when both cells are whole-text YYYY-MM-DD dates and
+    ``x`` falls before ``y``; equal dates pass.
+    """
+    from sheetqc.operators.cleaning import normalize_cells
+    from sheetqc.operators.rules import Sheet, after_check
+    from sheetqc.operators.violations import evaluate
+
+    site = F.col("_site") if "_site" in df.columns else F.lit(None).cast("string")
+    base = normalize_cells(df.select("_row", site.alias("_site"), x, y), [x, y])
+    return public(evaluate(base, table, after_check(Sheet(table, [x, y]), x, y, diagnosis or f"{x}_after_{y}")))

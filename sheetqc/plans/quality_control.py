@@ -227,22 +227,25 @@ def repair_logsheets(spark: SparkSession, data_dir: str, threshold: str = DEFAUL
     return union_all(parts, spark)
 
 
-def _raw_repairs(ws: Workspace) -> tuple[DataFrame, list[DataFrame]]:
-    v = all_violations(ws)
+def _raw_repairs(ws: Workspace, job: str) -> tuple[DataFrame, list[DataFrame]]:
+    """Violations of the raw sheets (written once, since every sheet reads them) and the changed cells."""
+    out = run_dir(ws.spark, job)
+    write_table(all_violations(ws), f"{out}/violations", ["table"])
+    v = ws.spark.read.parquet(f"{out}/violations")
     return v, [changed_cells(clean(df), v, a) for a, df in ws.sheets.items()]
 
 
 def apply_repairs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells of the normalised sheets that the winning repairs change, with their new value."""
     ws = open_workspace(spark, data_dir)
-    _, parts = _raw_repairs(ws)
+    _, parts = _raw_repairs(ws, "apply_repairs")
     return union_all(parts, spark).select("table", "_row", "column", "new_value")
 
 
 def repair_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per diagnosis: findings, those with a repair, and cells the repairs change."""
     ws = open_workspace(spark, data_dir)
-    v, parts = _raw_repairs(ws)
+    v, parts = _raw_repairs(ws, "repair_coverage")
     changed = union_all(parts, spark).select(
         "table", F.col("_row").alias("row"), "column", F.lit(True).alias("_changed"))
     cells = v.select("diagnosis", "table", "row", "column").distinct().join(changed, ["table", "row", "column"], "left")
