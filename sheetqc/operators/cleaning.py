@@ -41,9 +41,13 @@ def clean(df: DataFrame) -> DataFrame:
     return drop_empty_rows(normalize_cells(df))
 
 
-def date_cutoff_flag(df: DataFrame, column: str, threshold: str) -> Column:
-    """True for rows whose leading YYYY-MM-DD in ``column`` is on or after ``threshold``."""
-    return F.coalesce(leading_date(F.col(column)) >= F.lit(threshold).cast("date"), F.lit(False))
+def date_cutoff_flag(df: DataFrame, column: str, threshold: str | Column) -> Column:
+    """True for rows whose leading YYYY-MM-DD in ``column`` is on or after ``threshold``.
+
+    ``threshold`` is a YYYY-MM-DD text or a DATE column (e.g. a per-site threshold).
+    """
+    limit = F.lit(threshold).cast("date") if isinstance(threshold, str) else threshold
+    return F.coalesce(leading_date(F.col(column)) >= limit, F.lit(False))
 
 
 def mask_rows(df: DataFrame, flag: Column, flag_name: str | None = None) -> DataFrame:
@@ -58,7 +62,7 @@ def mask_rows(df: DataFrame, flag: Column, flag_name: str | None = None) -> Data
     return df.select(*out)
 
 
-def mask_from_date(df: DataFrame, column: str, threshold: str, flag_name: str | None = None) -> DataFrame:
+def mask_from_date(df: DataFrame, column: str, threshold: str | Column, flag_name: str | None = None) -> DataFrame:
     """Blank every sheet cell of rows dated on or after ``threshold`` (YYYY-MM-DD).
 
     The date is read from the first ten characters of the raw cell; undated or

@@ -49,20 +49,39 @@ def check_threshold(threshold: str) -> str:
     return threshold
 
 
-def filter_sheets(sheets: Mapping[str, DataFrame], threshold: str) -> dict[str, DataFrame]:
+def site_thresholds(thresholds: DataFrame) -> DataFrame:
+    """(_site, _threshold DATE) from a table of per-site YYYY-MM-DD thresholds; bad dates are rejected."""
+    t = thresholds.select("_site", F.col("threshold").cast("string").alias("threshold"))
+    bad = t.where(leading_date(F.col("threshold")).isNull() | (F.length("threshold") != 10)).limit(1).collect()
+    if bad:
+        raise ValueError(f"threshold {bad[0]['threshold']!r} of site {bad[0]['_site']!r} is not a YYYY-MM-DD date")
+    return t.select("_site", F.to_date("threshold", "yyyy-MM-dd").alias("_threshold"))
+
+
+def filter_sheets(sheets: Mapping[str, DataFrame], threshold: str | DataFrame) -> dict[str, DataFrame]:
     """Cut-off and cascade: the filtered sheets, each row flagged in ``_blanked``.
 
     Sampling rows dated on or after ``threshold`` are blanked; measured rows
     whose raw sample key is absent from the blanked sampling sheet of the same
     habitat are blanked; observatory sheets pass unchanged. Row counts and
-    metadata are unchanged.
+    metadata are unchanged. ``threshold`` is one YYYY-MM-DD date, or a table
+    ``(_site, threshold)`` giving each site its own date (sites missing from
+    it are not cut).
     """
-    check_threshold(threshold)
+    per_site = None
+    if isinstance(threshold, str):
+        check_threshold(threshold)
+    else:
+        per_site = broadcast_if_small(site_thresholds(threshold))
     out: dict[str, DataFrame] = {}
     for h in habitats_for("all"):
         s, m, o = alias(h, "sampling"), alias(h, "measured"), alias(h, "observatory")
         if s in sheets:
-            out[s] = mask_from_date(sheets[s], "collection_date", threshold, BLANKED)
+            if per_site is None:
+                out[s] = mask_from_date(sheets[s], "collection_date", threshold, BLANKED)
+            else:
+                joined = sheets[s].join(per_site, "_site", "left")
+                out[s] = mask_from_date(joined, "collection_date", F.col("_threshold"), BLANKED).drop("_threshold")
         if m in sheets:
             if s not in out:
                 raise ValueError(f"the cascade to {m} needs the sampling sheet {s}")
@@ -80,7 +99,7 @@ def measured_flags(filtered: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(parts, next(iter(filtered.values())).sparkSession)
 
 
-def run_filter(ws: Workspace, threshold: str, out_dir: str, habitat: str = "all") -> dict[str, DataFrame]:
+def run_filter(ws: Workspace, threshold: str | DataFrame, out_dir: str, habitat: str = "all") -> dict[str, DataFrame]:
     """Write the filtered sheets under ``out_dir`` and return them as read back."""
     filtered = filter_sheets(ws.select(habitat=habitat), threshold)
     return read_sheets(ws.spark, write_sheets(filtered, out_dir))
@@ -101,13 +120,15 @@ def run_repair(filtered: Mapping[str, DataFrame], violations: DataFrame, out_dir
     return write_sheets(repaired, out_dir)
 
 
-def run_quality_control(ws: Workspace, out_dir: str, threshold: str = DEFAULT_THRESHOLD,
+def run_quality_control(ws: Workspace, out_dir: str, threshold: str | DataFrame = DEFAULT_THRESHOLD,
                         habitat: str = "all") -> DataFrame:
     """The whole job; writes filtered/, violations/, report/ and transformed/ under ``out_dir``.
 
+    ``threshold`` is one date or a per-site table (see :func:`filter_sheets`).
     Returns the report rows.
     """
-    check_threshold(threshold)
+    if isinstance(threshold, str):
+        check_threshold(threshold)
     habitats_for(habitat)
     filtered = run_filter(ws, threshold, f"{out_dir}/filtered", habitat)
     violations = run_validate(ws, filtered, f"{out_dir}/violations", habitat)
