@@ -21,6 +21,7 @@ from sheetqc.operators.cleaning import clean
 from sheetqc.operators.relations import attach_context, site_context
 from sheetqc.operators.rules import CONTEXT_DEPTH, CONTEXT_SITE_ID, Sheet
 from sheetqc.operators.schema import ColumnSpec, schema_findings
+from sheetqc.functions.text import sql_name
 from sheetqc.operators.violations import Finding, evaluate, union_all
 from sheetqc.sources.tables import SHEETS, sheet_columns
 
@@ -67,6 +68,55 @@ def contexts_from(observatories: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return out
 
 
+def local_findings(alias: str, raw: DataFrame, rules: list[Rule], specs: Mapping[str, list[ColumnSpec]] | None,
+                   types: tuple[str, ...] | None = None, required: bool = True) -> tuple[list[Finding], bool]:
+    """The schema and local-rule findings of one sheet, and whether they need the site context."""
+    info = SHEETS[alias]
+    cols = sheet_columns(raw)
+    sheet = Sheet(alias, cols)
+    findings: list[Finding] = []
+    if specs is not None:
+        findings += schema_findings(cols, specs.get(alias, []), types, required)
+    need_context = False
+    for seq, rule in enumerate(rules, start=1):
+        if rule.tab != info.tab or info.habitat not in rule.habitats or rule.local is None:
+            continue
+        findings += [replace(f, seq=seq) for f in rule.local(sheet, info.habitat)]
+        need_context = need_context or rule.needs_context
+    return findings, need_context
+
+
+def repair_in_place(alias: str, raw: DataFrame, rules: list[Rule], specs: Mapping[str, list[ColumnSpec]] | None,
+                    contexts: Mapping[str, DataFrame] | None = None) -> DataFrame:
+    """The normalised sheet (empty rows dropped) with every repairable cell overwritten.
+
+    Repairs only come from findings computed on the row itself, so each cell's
+    winner (the failing finding with a repair and the highest rule position)
+    is chosen in the same projection that reads the row: no join, no shuffle.
+    The result equals applying the sheet's violations with the join-based
+    apply_repairs.
+    """
+    findings, need_context = local_findings(alias, raw, rules, specs)
+    base = clean(raw)
+    if need_context:
+        base = attach_context(base, contexts[SHEETS[alias].habitat])
+    by_column: dict[str, list[Finding]] = {}
+    for f in findings:
+        if f.repair is not None:
+            by_column.setdefault(f.column, []).append(f)
+    out = []
+    for c in raw.columns:
+        fs = sorted(by_column.get(c, []), key=lambda f: -f.seq)
+        if not fs or c.startswith("_"):
+            out.append(sql_name(c))
+            continue
+        cases = " ".join(
+            f"WHEN coalesce({f.failed}, false) AND ({f.repair}) IS NOT NULL THEN {f.repair}" for f in fs
+        )
+        out.append(f"CASE {cases} ELSE {sql_name(c)} END AS {sql_name(c)}")
+    return base.selectExpr(*out)
+
+
 def validate(
     sheets: Mapping[str, DataFrame],
     rules: list[Rule] | None = None,
@@ -88,22 +138,14 @@ def validate(
     lookups: dict[str, list[tuple[DataFrame, int, Lookup]]] = {}
     for alias, raw in sheets.items():
         info = SHEETS[alias]
-        cols = sheet_columns(raw)
-        sheet = Sheet(alias, cols)
-        findings: list[Finding] = []
-        if specs is not None:
-            findings += schema_findings(cols, specs.get(alias, []), types, required)
-        need_context = False
+        cols = set(sheet_columns(raw))
+        findings, need_context = local_findings(alias, raw, rules, specs, types, required)
         for seq, rule in enumerate(rules, start=1):
-            if rule.tab != info.tab or info.habitat not in rule.habitats:
+            if rule.lookup is None or rule.tab != info.tab or info.habitat not in rule.habitats:
                 continue
-            if rule.local is not None:
-                findings += [replace(f, seq=seq) for f in rule.local(sheet, info.habitat)]
-                need_context = need_context or rule.needs_context
-            if rule.lookup is not None:
-                pairs = key_label_pairs(raw, alias, rule.lookup.key, rule.lookup.label, set(cols))
-                if pairs is not None:
-                    lookups.setdefault(rule.lookup.authority, []).append((pairs, seq, rule.lookup))
+            pairs = key_label_pairs(raw, alias, rule.lookup.key, rule.lookup.label, cols)
+            if pairs is not None:
+                lookups.setdefault(rule.lookup.authority, []).append((pairs, seq, rule.lookup))
         if not findings:
             continue
         base = clean(raw)

@@ -24,7 +24,7 @@ from sheetqc.operators.relations import mask_orphans as cascade, orphan_flags, p
 from sheetqc.operators.repairs import apply_repairs as repair, changed_cells
 from sheetqc.operators.report import annotate_violations as annotate
 from sheetqc.operators.report import violation_report as report
-from sheetqc.operators.validate import validate
+from sheetqc.operators.validate import repair_in_place
 from sheetqc.operators.violations import VIOLATION_COLUMNS, union_all
 from sheetqc.plans.checks import all_violations
 from sheetqc.plans.rulepack import logsheet_rules as rule_pack
@@ -114,12 +114,22 @@ def run_validate(ws: Workspace, filtered: Mapping[str, DataFrame], out_dir: str,
 
 
 def run_repair(filtered: Mapping[str, DataFrame], violations: DataFrame, out_dir: str) -> dict[str, str]:
-    """Write repaired sheets: normalised, empty rows dropped, repairs applied."""
+    """Write repaired sheets: normalised, empty rows dropped, the violations' repairs applied."""
     repaired = {a: repair(clean(df.drop(BLANKED) if BLANKED in df.columns else df), violations, a)
                 for a, df in filtered.items()}
     return write_sheets(repaired, out_dir)
 
 
+def run_repair_in_place(ws: Workspace, filtered: Mapping[str, DataFrame], out_dir: str,
+                        habitat: str = "all") -> dict[str, str]:
+    """Write repaired sheets with each row's repairs chosen while the row is checked (no join)."""
+    sheets = {a: df.drop(BLANKED) if BLANKED in df.columns else df for a, df in filtered.items()}
+    rules = rule_pack(habitat)
+    contexts = ws.contexts(sheets)
+    repaired = {a: repair_in_place(a, df, rules, ws.specs, contexts) for a, df in sheets.items()}
+    return write_sheets(repaired, out_dir)
+
+
 def run_quality_control(ws: Workspace, out_dir: str, threshold: str | DataFrame = DEFAULT_THRESHOLD,
                         habitat: str = "all") -> DataFrame:
     """The whole job; writes filtered/, violations/, report/ and transformed/ under ``out_dir``.
@@ -134,7 +144,7 @@ def run_quality_control(ws: Workspace, out_dir: str, threshold: str | DataFrame
     violations = run_validate(ws, filtered, f"{out_dir}/violations", habitat)
     rep = report(violations)
     write_csv(rep, f"{out_dir}/report")
-    run_repair(filtered, violations, f"{out_dir}/transformed")
+    run_repair_in_place(ws, filtered, f"{out_dir}/transformed", habitat)
     return rep
 
 

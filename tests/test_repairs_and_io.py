@@ -57,3 +57,23 @@ def test_upsert_replaces_inserts_and_is_idempotent(spark, out_dir):
     assert once == twice == [(1, "a"), (2, "B"), (3, "c")]
     counts = changed_cell_count(sheet(spark, ["c"], [("a",), ("b",), ("c",)]), table.current()).first()
     assert (counts["rows"], counts["changed_cells"]) == (3, 1)
+
+
+def test_repair_in_place_equals_join_based_repairs(spark, data_root):
+    import os
+
+    from sheetqc.operators.cleaning import clean
+    from sheetqc.operators.validate import repair_in_place
+    from sheetqc.plans.checks import all_violations
+    from sheetqc.plans.rulepack import logsheet_rules
+    from sheetqc.plans.workspace import open_workspace
+
+    ws = open_workspace(spark, os.path.join(data_root, "sf0.001"))
+    v = all_violations(ws).cache()
+    rules = logsheet_rules("all")
+    for a in ("ws", "wo", "ss"):
+        raw = ws.sheets[a]
+        joined = apply_repairs(clean(raw), v, a)
+        fused = repair_in_place(a, raw, rules, ws.specs, ws.contexts())
+        assert fused.exceptAll(joined).count() == 0
+        assert joined.exceptAll(fused).count() == 0
