@@ -15,8 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from sheetqc.functions.text import normalized
-from sheetqc.functions.columns import qcol
+from sheetqc.functions.text import normalized_sql, sql_string
 from sheetqc.session import broadcast_if_small
 
 _TITLE = r"(?is)<title[^>]*>(.*?)</title>"
@@ -73,21 +72,25 @@ def orcid_authority(responses: DataFrame, key: str = "key", status: str = "statu
     return single_label(ok.where(F.col("label").isNotNull()))
 
 
-def key_label_pairs(df: DataFrame, table: str, key: str, label: str, columns: set[str]) -> DataFrame | None:
-    """Narrow (table, _row, _site, key, label) rows where both cells are present."""
-    if key not in columns or label not in columns:
+def key_label_pairs(df: DataFrame, table: str, pairs: list[tuple[str, str, int]]) -> DataFrame | None:
+    """Narrow (table, _row, _site, key_column, label_column, key, label, rule_seq) rows.
+
+    ``pairs`` lists (key column, label column, rule position); all pairs of a
+    sheet come from one scan of just their columns, and only rows with both
+    cells present are kept.
+    """
+    columns = set(df.columns)
+    pairs = [p for p in pairs if p[0] in columns and p[1] in columns]
+    if not pairs:
         return None
-    k = normalized(key)
-    lab = normalized(label)
-    return df.select(
-        F.lit(table).alias("table"),
-        F.col("_row").cast("long").alias("_row"),
-        F.col("_site"),
-        F.lit(key).alias("key_column"),
-        F.lit(label).alias("label_column"),
-        k.alias("key"),
-        lab.alias("label"),
-    ).where(F.col("key").isNotNull() & F.col("label").isNotNull())
+    structs = ", ".join(
+        f"named_struct('key_column', {sql_string(k)}, 'label_column', {sql_string(lab)}, "
+        f"'key', {normalized_sql(k)}, 'label', {normalized_sql(lab)}, 'rule_seq', CAST({seq} AS INT))"
+        for k, lab, seq in pairs
+    )
+    stacked = df.selectExpr(f"{sql_string(table)} AS table", "CAST(_row AS BIGINT) AS _row", "_site",
+                            f"inline(array({structs}))")
+    return stacked.where(F.col("key").isNotNull() & F.col("label").isNotNull())
 
 
 def lookup_mismatches(pairs: DataFrame, authority: DataFrame) -> DataFrame:

@@ -135,17 +135,21 @@ def validate(
     rules = rules or []
     spark = sheets[next(iter(sheets))].sparkSession
     frames: list[DataFrame] = []
-    lookups: dict[str, list[tuple[DataFrame, int, Lookup]]] = {}
+    lookups: dict[str, list[DataFrame]] = {}
+    lookup_rules: dict[int, Lookup] = {}
     for alias, raw in sheets.items():
         info = SHEETS[alias]
         cols = set(sheet_columns(raw))
         findings, need_context = local_findings(alias, raw, rules, specs, types, required)
+        wanted: dict[str, list[tuple[str, str, int]]] = {}
         for seq, rule in enumerate(rules, start=1):
             if rule.lookup is None or rule.tab != info.tab or info.habitat not in rule.habitats:
                 continue
-            pairs = key_label_pairs(raw, alias, rule.lookup.key, rule.lookup.label, cols)
-            if pairs is not None:
-                lookups.setdefault(rule.lookup.authority, []).append((pairs, seq, rule.lookup))
+            if rule.lookup.key in cols and rule.lookup.label in cols:
+                wanted.setdefault(rule.lookup.authority, []).append((rule.lookup.key, rule.lookup.label, seq))
+                lookup_rules[seq] = rule.lookup
+        for authority, pairs in wanted.items():
+            lookups.setdefault(authority, []).append(key_label_pairs(raw, alias, pairs))
         if not findings:
             continue
         base = clean(raw)
@@ -157,11 +161,13 @@ def validate(
     for authority, parts in lookups.items():
         if authorities is None or authority not in authorities:
             raise ValueError(f"lookup rules need the {authority!r} authority")
-        stacked = union_all([p.withColumn("rule_seq", F.lit(seq)) for p, seq, _ in parts], spark)
+        stacked = union_all(parts, spark)
         found = lookup_mismatches(stacked, authorities[authority])
         diagnosis = F.lit(None).cast("string")
         message = F.lit(None).cast("string")
-        for _, seq, lk in reversed(parts):
+        for seq, lk in lookup_rules.items():
+            if lk.authority != authority:
+                continue
             hit = F.col("rule_seq") == seq
             diagnosis = F.when(hit, F.lit(lk.diagnosis)).otherwise(diagnosis)
             message = F.when(hit, lk.message(F.col("key"), F.col("expected"))).otherwise(message)

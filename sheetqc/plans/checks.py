@@ -15,7 +15,6 @@ from sheetqc.operators.authority import percent_encode
 from sheetqc.operators.report import annotate_violations as annotate
 from sheetqc.operators.report import violation_report as report
 from sheetqc.operators.schema import catalogue_type_errors as type_errors
-from sheetqc.functions.columns import qcol
 from sheetqc.operators.schema import schema_coverage as coverage
 from sheetqc.operators.validate import validate
 from sheetqc.operators.violations import VIOLATION_COLUMNS, public, union_all

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from sheetqc.functions.parse import leading_date
 from sheetqc.functions.text import blank_if_null, normalized, ustrip
-from sheetqc.operators.cleaning import clean, mask_from_date, mask_rows, number_rows as rank_rows
+from sheetqc.operators.cleaning import clean, mask_from_date, number_rows as rank_rows
 from sheetqc.operators.cleaning import normalize_cells as normalize
-from sheetqc.operators.relations import mask_orphans as cascade, orphan_flags, parent_keys
+from sheetqc.operators.relations import mask_orphans as cascade, orphan_flags
 from sheetqc.operators.repairs import apply_repairs as repair, changed_cells
 from sheetqc.operators.report import annotate_violations as annotate
 from sheetqc.operators.report import violation_report as report
