@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sheetqc.operators.authority import orcid_authority, taxon_authority
 from sheetqc.operators.schema import ColumnSpec, collect_specs, resolve_schema
 from sheetqc.operators.validate import contexts_from
+from sheetqc.session import prepare_session
 from sheetqc.sources.catalogue import load_catalogue
 from sheetqc.sources.tables import SHEETS, aliases_for, load_table
 
@@ -105,6 +106,7 @@ def open_workspace(spark: SparkSession, data_dir: str, habitat: str = "all",
                    catalogue: str = "logsheet_catalogue", taxon_pages: str = "taxon_pages",
                    person_responses: str = "person_responses") -> Workspace:
     """The sheets of ``habitat`` and the supporting tables stored in ``data_dir``."""
+    prepare_session(spark)
     sheets = LazyTables(aliases_for(habitat), lambda a: load_table(spark, data_dir, SHEETS[a].name))
     return Workspace(
         spark,

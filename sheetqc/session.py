@@ -22,9 +22,28 @@ SESSION_CONF = {
     # Wide sheets give plans with many aliases; inferring constraints over
     # them costs more planning time than it saves.
     "spark.sql.constraintPropagation.enabled": "false",
+    # Check plans have long expression lists; keep a short history of them.
+    "spark.sql.ui.retainedExecutions": "50",
+    "spark.ui.retainedJobs": "200",
+    "spark.ui.retainedStages": "200",
 }
 
 
+# Runtime SQL settings the jobs need, applied to the session they are given.
+JOB_CONF = {
+    # Sheets are wide and every check adds aliases; Catalyst's constraint
+    # inference over such plans costs far more driver memory and time than it saves.
+    "spark.sql.constraintPropagation.enabled": "false",
+}
+
+
+def prepare_session(spark: SparkSession) -> SparkSession:
+    """Apply JOB_CONF to ``spark``."""
+    for k, v in JOB_CONF.items():
+        spark.conf.set(k, v)
+    return spark
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "sheetqc",
                   driver_memory: str = "8g") -> SparkSession:
     """A session with the settings the jobs are written for (AQE, skew joins, UTC)."""
