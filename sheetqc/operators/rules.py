@@ -70,10 +70,20 @@ def paired_check(sheet: Sheet, a: str, b: str, diagnosis: str, message: str | No
     return out
 
 
-def upper_bound_check(sheet: Sheet, column: str, bound: str, bound_name: str, diagnosis: str) -> list[Finding]:
-    """A number must not exceed the row's bound; unparseable texts give no finding."""
+def upper_bound_check(sheet: Sheet, column: str, bound: str, bound_name: str, diagnosis: str,
+                      compare: str = "number") -> list[Finding]:
+    """A value must not exceed the row's bound.
+
+    By default both texts must be decimal numbers (otherwise no finding) and
+    compare numerically; ``compare="text"`` compares the texts themselves.
+    """
     c = sheet.col(column)
-    bad = f"({sql.decimal_value(c)} > {sql.decimal_value(bound)})"
+    if compare == "text":
+        bad = f"({c} > {bound})"
+    elif compare == "number":
+        bad = f"({sql.decimal_value(c)} > {sql.decimal_value(bound)})"
+    else:
+        raise ValueError("compare must be 'number' or 'text'")
     msg = sql.concat(sql.lit(f"{column} must be less than or equal to {bound_name} ("), bound, sql.lit(")"))
     return [Finding(column, bad, diagnosis, c, msg)]
 

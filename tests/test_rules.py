@@ -90,3 +90,14 @@ def test_depth_and_sample_id(spark):
         (3, "source_mat_id", "source_mat_id error", "x"),
         (4, "source_mat_id", "source_mat_id error", None),
     ]
+
+
+def test_upper_bound_text_order(spark):
+    from sheetqc.operators.rules import upper_bound_check
+
+    df = one_column(spark, ["100", "101", "9"], "depth").withColumn("b", F.lit("100"))
+    number = upper_bound_check(Sheet("ws", ["depth", "b"]), "depth", "b", "b", "d")[0]
+    text = upper_bound_check(Sheet("ws", ["depth", "b"]), "depth", "b", "b", "d", compare="text")[0]
+    rows = df.orderBy("_row")
+    assert [r[0] for r in rows.select(F.expr(number.failed)).collect()] == [False, True, False]
+    assert [r[0] for r in rows.select(F.expr(text.failed)).collect()] == [False, True, True]
