@@ -9,7 +9,7 @@ JVM instead of being assembled call by call from Python.
 from __future__ import annotations
 
 from sheetqc.functions import parse
-from sheetqc.functions.text import EDGE_SPACE, MISSING_TOKENS, sql_name, sql_string
+from sheetqc.functions.text import normalized_sql, sql_name, sql_string, strip_sql
 
 NULL = "CAST(NULL AS STRING)"
 # Spark datetime pattern of the date-and-minute head of an ISO date-time.
@@ -25,13 +25,11 @@ def lit(s: str) -> str:
 
 
 def strip(x: str) -> str:
-    return f"regexp_replace({x}, {lit(EDGE_SPACE)}, '')"
+    return strip_sql(x)
 
 
 def normalized(n: str) -> str:
-    s = strip(name(n))
-    tokens = ", ".join(lit(t) for t in MISSING_TOKENS)
-    return f"CASE WHEN {s} IN ({tokens}) THEN {NULL} ELSE {s} END"
+    return normalized_sql(n)
 
 
 def rlike(x: str, pattern: str) -> str:

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 # White_Space set plus the information separators U+001C..U+001F.
 EDGE_SPACE = r"(?U)\A[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z"
 
+# One white-space character of that set, to test a cell's first and last character.
+SPACE_CHAR = r"(?U)^[\s\x1c-\x1f]$"
+
 # Texts that stand for a missing cell after stripping (case-sensitive):
 # empty, "nan", Latin "NA" and Greek "ΝΑ" (U+039D U+0391).
 MISSING_TOKENS = ("", "nan", "NA", "ΝΑ")
@@ -31,9 +34,19 @@ def ustrip(c: Column) -> Column:
     return F.regexp_replace(c, EDGE_SPACE, "")
 
 
+def strip_sql(x: str) -> str:
+    """SQL text stripping ``x``; the regular expression runs only on cells with white space at an edge."""
+    edge = f"(substring({x}, 1, 1) RLIKE {sql_string(SPACE_CHAR)} OR substring({x}, -1, 1) RLIKE {sql_string(SPACE_CHAR)})"
+    return f"CASE WHEN {edge} THEN regexp_replace({x}, {sql_string(EDGE_SPACE)}, '') ELSE {x} END"
+
+
 def normalized_sql(name: str) -> str:
     """SQL text of :func:`normalize_value` for the column called ``name``."""
-    s = f"regexp_replace({sql_name(name)}, {sql_string(EDGE_SPACE)}, '')"
+    return missing_to_null_sql(strip_sql(sql_name(name)))
+
+
+def missing_to_null_sql(s: str) -> str:
+    """SQL text turning a stripped text ``s`` that is a missing token into NULL."""
     return f"CASE WHEN {s} IN ({_TOKENS_SQL}) THEN CAST(NULL AS STRING) ELSE {s} END"
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetqc.functions.parse import leading_date
-from sheetqc.functions.text import normalized
+from sheetqc.functions.text import missing_to_null_sql, sql_name, sql_string, strip_sql
 from sheetqc.functions.columns import qcol
 from sheetqc.sources.tables import sheet_columns
 
@@ -21,11 +21,16 @@ def normalize_cells(df: DataFrame, columns: list[str] | None = None) -> DataFram
     Headers and ``_`` metadata are untouched. Idempotent.
     """
     targets = set(sheet_columns(df) if columns is None else columns)
-    fields = [normalized(c).alias(c) if c in targets else qcol(c).alias(c) for c in df.columns]
-    # Inlining a one-element array makes the normalised cells plain attributes:
-    # later filters and checks refer to them instead of repeating (and
-    # re-optimising) the normalisation expression for every reference.
-    return df.select(F.inline(F.array(F.struct(*fields))))
+    fields = ", ".join(
+        f"{sql_string(c)}, {strip_sql(sql_name(c)) if c in targets else sql_name(c)}" for c in df.columns
+    )
+    # Inlining a one-element array makes the stripped cells plain attributes:
+    # each cell is stripped once, and later filters and checks refer to the
+    # attribute instead of repeating (and re-optimising) the expression.
+    stripped = df.selectExpr(f"inline(array(named_struct({fields})))")
+    return stripped.selectExpr(
+        *[f"{missing_to_null_sql(sql_name(c))} AS {sql_name(c)}" if c in targets else sql_name(c) for c in df.columns]
+    )
 
 
 def drop_empty_rows(df: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from sheetqc.operators.rules import CONTEXT_DEPTH, CONTEXT_SITE_ID, Sheet
 from sheetqc.operators.schema import ColumnSpec, schema_findings
 from sheetqc.functions.text import sql_name
 from sheetqc.operators.violations import Finding, evaluate, union_all
+from sheetqc.session import spread
 from sheetqc.sources.tables import SHEETS, sheet_columns
 
 # Observatory columns that give a site its context, per habitat.
@@ -97,7 +98,7 @@ def repair_in_place(alias: str, raw: DataFrame, rules: list[Rule], specs: Mappin
     apply_repairs.
     """
     findings, need_context = local_findings(alias, raw, rules, specs)
-    base = clean(raw)
+    base = clean(spread(raw))
     if need_context:
         base = attach_context(base, contexts[SHEETS[alias].habitat])
     by_column: dict[str, list[Finding]] = {}
@@ -152,7 +153,7 @@ def validate(
             lookups.setdefault(authority, []).append(key_label_pairs(raw, alias, pairs))
         if not findings:
             continue
-        base = clean(raw)
+        base = clean(spread(raw))
         if need_context:
             if contexts is None or info.habitat not in contexts:
                 raise ValueError(f"rules on {alias} need the {info.habitat} site context")

@@ -74,6 +74,17 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores when ``df`` arrives in fewer partitions.
+
+    A sheet stored as one small file (or one row group) is read by one task;
+    the checks are CPU-bound, so such input is redistributed round-robin. Input
+    that already has enough partitions is left as it is (no shuffle).
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``limit`` rows.
 
