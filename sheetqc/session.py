@@ -81,6 +81,8 @@ def spread(df: DataFrame) -> DataFrame:
     the checks are CPU-bound, so such input is redistributed round-robin. Input
     that already has enough partitions is left as it is (no shuffle).
     """
+    if df.isStreaming:
+        return df
     target = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 
