@@ -9,6 +9,8 @@ place. Merging the same batch again gives the same content.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,18 +33,18 @@ class CuratedTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = keys or ["_row"]
-        self.log = CommitLog(spark, f"{self.path}/_commits", "rows long")
+        self.log = CommitLog(spark, f"{self.path}/_commits", "rows long, snapshot string")
 
     def current(self) -> DataFrame | None:
         last = self.log.last()
-        return None if last is None else self.spark.read.parquet(f"{self.path}/snapshot={last[0]}")
+        return None if last is None else self.spark.read.parquet(last[1]["snapshot"])
 
     def merge(self, batch: DataFrame) -> int:
         last = self.log.last()
         seq = (last[0] if last else 0) + 1
-        loc = f"{self.path}/snapshot={seq}"
+        loc = f"{self.path}/snapshot={seq}-{uuid.uuid4().hex}"
         write_table(merge_rows(self.current(), batch, self.keys), loc)
-        self.log.commit(seq, {"rows": self.spark.read.parquet(loc).count()})
+        self.log.commit(seq, {"rows": self.spark.read.parquet(loc).count(), "snapshot": loc})
         return seq
 
 

@@ -44,7 +44,7 @@ def write_sheet_csv(df: DataFrame, path: str, columns: list[str] | None = None,
         n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         out = out.repartitionByRange(n, "_site", "_row")
     out = out.sortWithinPartitions("_site", "_row").drop("_row")
-    out.write.mode("overwrite").partitionBy("_site").options(**CSV_OPTIONS).csv(path)
+    out.write.mode("errorifexists").partitionBy("_site").options(**CSV_OPTIONS).csv(path)
 
 
 def read_sheet_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:

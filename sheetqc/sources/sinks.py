@@ -23,8 +23,8 @@ CSV_OPTIONS = {
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write a table as Parquet, replacing what is at ``path``."""
-    w = df.write.mode("overwrite")
+    """Write a table as Parquet to a new ``path`` (an existing path is an error, never replaced)."""
+    w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
@@ -45,5 +45,5 @@ def read_sheets(spark: SparkSession, locations: Mapping[str, str]) -> dict[str,
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write a headed CSV (a folder of part files) with cells kept verbatim."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    """Write a headed CSV (a folder of part files) with cells kept verbatim to a new ``path``."""
+    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
