@@ -21,7 +21,7 @@ from sheetqc.operators.cleaning import clean
 from sheetqc.operators.relations import attach_context, site_context
 from sheetqc.operators.rules import CONTEXT_DEPTH, CONTEXT_SITE_ID, Sheet
 from sheetqc.operators.schema import ColumnSpec, schema_findings
-from sheetqc.functions.text import sql_name
+from sheetqc.functions.text import sql_name, sql_string
 from sheetqc.operators.violations import Finding, evaluate, union_all
 from sheetqc.session import spread
 from sheetqc.sources.tables import SHEETS, sheet_columns
@@ -87,6 +87,44 @@ def local_findings(alias: str, raw: DataFrame, rules: list[Rule], specs: Mapping
     return findings, need_context
 
 
+def _winning_repairs(alias: str, raw: DataFrame, rules: list[Rule], specs, contexts):
+    findings, need_context = local_findings(alias, raw, rules, specs)
+    base = clean(spread(raw))
+    if need_context:
+        base = attach_context(base, contexts[SHEETS[alias].habitat])
+    by_column: dict[str, list[Finding]] = {}
+    for f in findings:
+        if f.repair is not None and f.column in set(raw.columns) and not f.column.startswith("_"):
+            by_column.setdefault(f.column, []).append(f)
+    winners = {}
+    for c, fs in by_column.items():
+        fs = sorted(fs, key=lambda f: -f.seq)
+        winners[c] = "CASE " + " ".join(
+            f"WHEN coalesce({f.failed}, false) AND ({f.repair}) IS NOT NULL THEN {f.repair}" for f in fs
+        ) + " END"
+    return base, winners
+
+
+def changed_cells_in_place(alias: str, raw: DataFrame, rules: list[Rule], specs: Mapping[str, list[ColumnSpec]] | None,
+                           contexts: Mapping[str, DataFrame] | None = None) -> DataFrame:
+    """(table, _row, column, old_value, new_value) of each cell the sheet's own repairs change.
+
+    Equal to the changed cells of apply_repairs over the sheet's violations,
+    computed in the projection that checks the row.
+    """
+    base, winners = _winning_repairs(alias, raw, rules, specs, contexts)
+    if not winners:
+        return base.sparkSession.createDataFrame(
+            [], "table string, _row bigint, column string, old_value string, new_value string")
+    entries = ", ".join(
+        f"CASE WHEN ({w}) IS NOT NULL AND NOT (({w}) <=> {sql_name(c)}) THEN named_struct("
+        f"'column', {sql_string(c)}, 'old_value', {sql_name(c)}, 'new_value', {w}) END"
+        for c, w in winners.items()
+    )
+    return base.selectExpr(f"{sql_string(alias)} AS table", "CAST(_row AS BIGINT) AS _row",
+                           f"inline(array_compact(array({entries})))")
+
+
 def repair_in_place(alias: str, raw: DataFrame, rules: list[Rule], specs: Mapping[str, list[ColumnSpec]] | None,
                     contexts: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """The normalised sheet (empty rows dropped) with every repairable cell overwritten.
@@ -97,24 +135,9 @@ def repair_in_place(alias: str, raw: DataFrame, rules: list[Rule], specs: Mappin
     The result equals applying the sheet's violations with the join-based
     apply_repairs.
     """
-    findings, need_context = local_findings(alias, raw, rules, specs)
-    base = clean(spread(raw))
-    if need_context:
-        base = attach_context(base, contexts[SHEETS[alias].habitat])
-    by_column: dict[str, list[Finding]] = {}
-    for f in findings:
-        if f.repair is not None:
-            by_column.setdefault(f.column, []).append(f)
-    out = []
-    for c in raw.columns:
-        fs = sorted(by_column.get(c, []), key=lambda f: -f.seq)
-        if not fs or c.startswith("_"):
-            out.append(sql_name(c))
-            continue
-        cases = " ".join(
-            f"WHEN coalesce({f.failed}, false) AND ({f.repair}) IS NOT NULL THEN {f.repair}" for f in fs
-        )
-        out.append(f"CASE {cases} ELSE {sql_name(c)} END AS {sql_name(c)}")
+    base, winners = _winning_repairs(alias, raw, rules, specs, contexts)
+    out = [f"coalesce({winners[c]}, {sql_name(c)}) AS {sql_name(c)}" if c in winners else sql_name(c)
+           for c in raw.columns]
     return base.selectExpr(*out)
 
 

@@ -24,7 +24,7 @@ from sheetqc.operators.relations import mask_orphans as cascade, orphan_flags
 from sheetqc.operators.repairs import apply_repairs as repair, changed_cells
 from sheetqc.operators.report import annotate_violations as annotate
 from sheetqc.operators.report import violation_report as report
-from sheetqc.operators.validate import repair_in_place
+from sheetqc.operators.validate import changed_cells_in_place, repair_in_place
 from sheetqc.operators.violations import VIOLATION_COLUMNS, union_all
 from sheetqc.plans.checks import all_violations
 from sheetqc.plans.rulepack import logsheet_rules as rule_pack
@@ -267,9 +267,16 @@ def _raw_repairs(ws: Workspace, job: str) -> tuple[DataFrame, list[DataFrame]]:
 
 
 def apply_repairs_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cells of the normalised sheets that the winning repairs change, with their new value."""
+    """Cells of the normalised sheets that the winning repairs change, with their new value.
+
+    Repairs come only from findings on the row itself, so the winner of each
+    cell is chosen in the projection that checks the row (no violations table
+    round trip and no join).
+    """
     ws = open_workspace(spark, data_dir)
-    _, parts = _raw_repairs(ws, "apply_repairs")
+    rules = rule_pack("all")
+    contexts = ws.contexts()
+    parts = [changed_cells_in_place(a, df, rules, ws.specs, contexts) for a, df in ws.sheets.items()]
     return union_all(parts, spark).select("table", "_row", "column", "new_value")
 
 

@@ -77,3 +77,20 @@ def test_repair_in_place_equals_join_based_repairs(spark, data_root):
         fused = repair_in_place(a, raw, rules, ws.specs, ws.contexts())
         assert fused.exceptAll(joined).count() == 0
         assert joined.exceptAll(fused).count() == 0
+
+
+def test_changed_cells_in_place_equal_join_based(spark, data_root):
+    import os
+
+    from sheetqc.operators.cleaning import clean
+    from sheetqc.operators.validate import changed_cells_in_place
+    from sheetqc.plans.checks import all_violations
+    from sheetqc.plans.rulepack import logsheet_rules
+    from sheetqc.plans.workspace import open_workspace
+
+    ws = open_workspace(spark, os.path.join(data_root, "sf0.001"))
+    v = all_violations(ws).cache()
+    for a in ws.sheets:
+        joined = changed_cells(clean(ws.sheets[a]), v, a)
+        fused = changed_cells_in_place(a, ws.sheets[a], logsheet_rules("all"), ws.specs, ws.contexts())
+        assert sorted(map(tuple, fused.collect())) == sorted(map(tuple, joined.collect()))
