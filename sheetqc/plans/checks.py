@@ -18,7 +18,7 @@ from sheetqc.operators.schema import catalogue_type_errors as type_errors
 from sheetqc.operators.schema import schema_coverage as coverage
 from sheetqc.operators.validate import validate
 from sheetqc.operators.violations import VIOLATION_COLUMNS, public, union_all
-from sheetqc.plans.rulepack import PERSON_PAIRS, logsheet_rules as rule_pack, select_rules
+from sheetqc.plans.rulepack import DEFAULT_ID_PREFIX, PERSON_PAIRS, logsheet_rules as rule_pack, select_rules
 from sheetqc.plans.workspace import Workspace, open_workspace
 from sheetqc.sources.catalogue import with_file_position
 from sheetqc.sources.tables import SHEETS, load_table
@@ -38,10 +38,11 @@ def schema_violations(ws: Workspace, types: tuple[str, ...] | None, required: bo
     return validate(ws.sheets if sheets is None else sheets, [], ws.specs, None, None, types, required)
 
 
-def all_violations(ws: Workspace, sheets: dict[str, DataFrame] | None = None, habitat: str = "all") -> DataFrame:
+def all_violations(ws: Workspace, sheets: dict[str, DataFrame] | None = None, habitat: str = "all",
+                   id_prefix: str = DEFAULT_ID_PREFIX) -> DataFrame:
     """Schema checks and the rule pack over ``sheets`` (default: the raw sheets)."""
     sheets = ws.sheets if sheets is None else sheets
-    return validate(sheets, rule_pack(habitat), ws.specs, ws.contexts(sheets), ws.authorities)
+    return validate(sheets, rule_pack(habitat, id_prefix), ws.specs, ws.contexts(sheets), ws.authorities)
 
 
 def _rules_job(names: set[str], tabs: tuple[str, ...], local_only=False, lookup_only=False):

@@ -27,7 +27,7 @@ from sheetqc.operators.report import violation_report as report
 from sheetqc.operators.validate import changed_cells_in_place, repair_in_place
 from sheetqc.operators.violations import VIOLATION_COLUMNS, union_all
 from sheetqc.plans.checks import all_violations
-from sheetqc.plans.rulepack import logsheet_rules as rule_pack
+from sheetqc.plans.rulepack import DEFAULT_ID_PREFIX, logsheet_rules as rule_pack
 from sheetqc.plans.workspace import Workspace, open_workspace
 from sheetqc.session import broadcast_if_small, run_dir
 from sheetqc.sources.sinks import read_sheets, write_csv, write_sheets, write_table
@@ -105,10 +105,11 @@ def run_filter(ws: Workspace, threshold: str | DataFrame, out_dir: str, habitat:
     return read_sheets(ws.spark, write_sheets(filtered, out_dir))
 
 
-def run_validate(ws: Workspace, filtered: Mapping[str, DataFrame], out_dir: str, habitat: str = "all") -> DataFrame:
+def run_validate(ws: Workspace, filtered: Mapping[str, DataFrame], out_dir: str, habitat: str = "all",
+                 id_prefix: str = DEFAULT_ID_PREFIX) -> DataFrame:
     """Write the annotated violations table (partitioned by table) and return it as read back."""
     sheets = {a: df.drop(BLANKED) if BLANKED in df.columns else df for a, df in filtered.items()}
-    v = annotate(all_violations(ws, sheets, habitat), ws.resolved)
+    v = annotate(all_violations(ws, sheets, habitat, id_prefix), ws.resolved)
     write_table(v, out_dir, ["table"])
     return ws.spark.read.parquet(out_dir)
 
@@ -121,30 +122,30 @@ def run_repair(filtered: Mapping[str, DataFrame], violations: DataFrame, out_dir
 
 
 def run_repair_in_place(ws: Workspace, filtered: Mapping[str, DataFrame], out_dir: str,
-                        habitat: str = "all") -> dict[str, str]:
+                        habitat: str = "all", id_prefix: str = DEFAULT_ID_PREFIX) -> dict[str, str]:
     """Write repaired sheets with each row's repairs chosen while the row is checked (no join)."""
     sheets = {a: df.drop(BLANKED) if BLANKED in df.columns else df for a, df in filtered.items()}
-    rules = rule_pack(habitat)
+    rules = rule_pack(habitat, id_prefix)
     contexts = ws.contexts(sheets)
     repaired = {a: repair_in_place(a, df, rules, ws.specs, contexts) for a, df in sheets.items()}
     return write_sheets(repaired, out_dir)
 
 
 def run_quality_control(ws: Workspace, out_dir: str, threshold: str | DataFrame = DEFAULT_THRESHOLD,
-                        habitat: str = "all") -> DataFrame:
+                        habitat: str = "all", id_prefix: str = DEFAULT_ID_PREFIX) -> DataFrame:
     """The whole job; writes filtered/, violations/, report/ and transformed/ under ``out_dir``.
 
-    ``threshold`` is one date or a per-site table (see :func:`filter_sheets`).
-    Returns the report rows.
+    ``threshold`` is one date or a per-site table (see :func:`filter_sheets`);
+    ``id_prefix`` is the network prefix of sample ids. Returns the report rows.
     """
     if isinstance(threshold, str):
         check_threshold(threshold)
     habitats_for(habitat)
     filtered = run_filter(ws, threshold, f"{out_dir}/filtered", habitat)
-    violations = run_validate(ws, filtered, f"{out_dir}/violations", habitat)
+    violations = run_validate(ws, filtered, f"{out_dir}/violations", habitat, id_prefix)
     rep = report(violations)
     write_csv(rep, f"{out_dir}/report")
-    run_repair_in_place(ws, filtered, f"{out_dir}/transformed", habitat)
+    run_repair_in_place(ws, filtered, f"{out_dir}/transformed", habitat, id_prefix)
     return rep
 
 

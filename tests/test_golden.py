@@ -15,13 +15,13 @@ def _workspace(spark):
         spark,
         ["source_mat_id", "collection_date", "size_frac_up", "replicate", "depth", "env_material"],
         [
-            ("EMOBON_Bay_Wa_210608_3um_1", "2021-06-08", "3.0", "1", "10", "sea [ENVO:00002149]"),
-            ("EMOBON_Bay_Wa_220101_3um_1", "2022-01-01", "3", "1", "99", "junk"),
+            ("NET_Bay_Wa_210608_3um_1", "2021-06-08", "3.0", "1", "10", "sea [ENVO:00002149]"),
+            ("NET_Bay_Wa_220101_3um_1", "2022-01-01", "3", "1", "99", "junk"),
             ("wrong", "2021-07-01", "3", "2", "60", "sea"),
         ],
     )
     measured = sheet(spark, ["source_mat_id", "ph"],
-                     [("EMOBON_Bay_Wa_210608_3um_1", "NA"), ("EMOBON_Bay_Wa_220101_3um_1", "8.1"), ("orphan", "7.9")])
+                     [("NET_Bay_Wa_210608_3um_1", "NA"), ("NET_Bay_Wa_220101_3um_1", "8.1"), ("orphan", "7.9")])
     sheets = {"wo": obs, "ws": sampling, "wm": measured}
     declared = [(a, c) for a, df in sheets.items() for c in df.columns if not c.startswith("_")]
     catalogue = spark.createDataFrame(
@@ -37,21 +37,9 @@ def _workspace(spark):
 
 
 def test_golden_run(spark, out_dir):
-    import sheetqc.plans.rulepack as pack
-
-    original = pack.DEFAULT_ID_PREFIX
-    pack_rules = pack.logsheet_rules
-    try:
-        pack.logsheet_rules = lambda habitat="all", id_prefix="EMOBON": pack_rules(habitat, id_prefix)
-        import sheetqc.plans.checks as checks
-
-        checks.rule_pack = pack.logsheet_rules
-        report = run_quality_control(_workspace(spark), out_dir, "2022-01-01", "water")
-        violations = spark.read.parquet(f"{out_dir}/violations")
-    finally:
-        pack.logsheet_rules = pack_rules
-        checks.rule_pack = pack_rules
-        pack.DEFAULT_ID_PREFIX = original
+    report = run_quality_control(_workspace(spark), f"{out_dir}/run", "2022-01-01", "water", id_prefix="NET")
+    violations = spark.read.parquet(f"{out_dir}/run/violations")
+    out_dir = f"{out_dir}/run"
     got = sorted((r["table"], r["row"], r["column"], r["diagnosis"], r["repair"]) for r in violations.collect())
     assert got == [
         ("wo", 1, "organization_edmoid", "organization edmoid error", f"{EDMO_PREFIX}12;{EDMO_PREFIX}7"),

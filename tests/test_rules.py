@@ -48,7 +48,7 @@ def test_term_list_repair(spark):
 
 
 def _run(spark, alias, columns, rows, names, contexts=None, authorities=None):
-    rules = select_rules(logsheet_rules("all", "EMOBON"), names, local_only=authorities is None)
+    rules = select_rules(logsheet_rules("all", "NET"), names, local_only=authorities is None)
     v = validate({alias: sheet(spark, columns, rows)}, rules, None, contexts, authorities)
     return sorted((r["row"], r["column"], r["diagnosis"], r["value"]) for r in v.collect())
 
@@ -79,8 +79,8 @@ def test_depth_and_sample_id(spark):
     contexts = contexts_from({"wo": obs})
     cols = ["source_mat_id", "collection_date", "size_frac_up", "replicate", "depth"]
     rows = [
-        ("EMOBON_Bay_Wa_210608_200um_1", "2021-06-08", "200.0", "1", "100"),
-        ("EMOBON_Bay_Wa_210608_200um_1", "2021-06-08", "200", "1", "101"),
+        ("NET_Bay_Wa_210608_200um_1", "2021-06-08", "200.0", "1", "100"),
+        ("NET_Bay_Wa_210608_200um_1", "2021-06-08", "200", "1", "101"),
         ("x", "2021-06-08", "0.2", "2", "9"),
         (None, "2021-06-08", "3", "1", "ca. 5"),
     ]
