@@ -39,19 +39,27 @@ EVENT_SCHEMA = StructType([
 STATE_SCHEMA = StructType([StructField("seen", BooleanType())])
 
 
-def _follow_parents(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    habitat, k, _salt = key
-    seen = bool(state.get[0]) if state.exists else False
-    for pdf in batches:
-        if not seen and (pdf["kind"] == "parent").any():
-            seen = True
-            yield pd.DataFrame({"habitat": [habitat], "key": [k], "kind": ["unblock"], "table": [None],
-                                "_row": pd.array([None], dtype="Int64"), "kept": [True]})
-        children = pdf[pdf["kind"] == "child"]
-        if len(children):
-            yield pd.DataFrame({"habitat": habitat, "key": k, "kind": "child", "table": children["table"].values,
-                                "_row": children["_row"].astype("int64").values, "kept": seen})
-    state.update((seen,))
+def parent_follower():
+    """The per-group state function (built here so that it ships to the workers by value)."""
+
+    def follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        import pandas
+
+        habitat, k, _salt = key
+        seen = bool(state.get[0]) if state.exists else False
+        for pdf in batches:
+            if not seen and (pdf["kind"] == "parent").any():
+                seen = True
+                yield pandas.DataFrame({"habitat": [habitat], "key": [k], "kind": ["unblock"], "table": [None],
+                                        "_row": pandas.array([None], dtype="Int64"), "kept": [True]})
+            children = pdf[pdf["kind"] == "child"]
+            if len(children):
+                yield pandas.DataFrame({"habitat": habitat, "key": k, "kind": "child",
+                                        "table": children["table"].values,
+                                        "_row": children["_row"].astype("int64").values, "kept": seen})
+        state.update((seen,))
+
+    return follow
 
 
 def _events(spark: SparkSession, habitat: str, sampling: DataFrame, measured: DataFrame, threshold: str,
@@ -85,7 +93,7 @@ def start_filter_cascade(spark: SparkSession, sampling: Mapping[str, DataFrame],
         e = _events(spark, h, sampling[h], measured[h], threshold, salts)
         events = e if events is None else events.unionByName(e)
     out = events.groupBy("habitat", "key", "salt").applyInPandasWithState(
-        _follow_parents, EVENT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+        parent_follower(), EVENT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
     writer = out.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
