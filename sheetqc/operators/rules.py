@@ -102,3 +102,25 @@ def derived_id_check(sheet: Sheet, column: str, expected: str, diagnosis: str, r
                 sql.concat(sql.lit(f"{column} should match "), pattern)),
         Finding(column, f"({c} IS NULL)", diagnosis, sql.NULL, sql.lit(f"{column} is missing")),
     ]
+
+
+def membership_violations(df, table: str, column: str, vocabulary, diagnosis: str, term: str = "term"):
+    """Findings for present cells of ``column`` absent from a vocabulary table.
+
+    For vocabularies too large for an IN list: the normalised cells are
+    anti-joined to the distinct terms, which are broadcast only when a bounded
+    count shows them small.
+    """
+    from pyspark.sql import functions as F
+
+    from sheetqc.functions.text import normalized
+    from sheetqc.session import broadcast_if_small
+
+    terms = broadcast_if_small(vocabulary.select(F.col(term).alias("_v")).distinct())
+    cells = df.select(F.col("_row").cast("long").alias("row"), "_site", normalized(column).alias("value"))
+    missing = cells.where(F.col("value").isNotNull()).join(terms, F.col("value") == F.col("_v"), "left_anti")
+    return missing.select(
+        F.lit(diagnosis).alias("diagnosis"), F.lit(table).alias("table"), F.lit(column).alias("column"), "row",
+        "value", F.concat(F.lit(f"{column} "), F.col("value"), F.lit(" is not in the vocabulary")).alias("extended_diagnosis"),
+        F.lit(None).cast("string").alias("repair"), "_site", F.lit(0).cast("int").alias("rule_seq"),
+    )

@@ -101,3 +101,12 @@ def test_upper_bound_text_order(spark):
     rows = df.orderBy("_row")
     assert [r[0] for r in rows.select(F.expr(number.failed)).collect()] == [False, True, False]
     assert [r[0] for r in rows.select(F.expr(text.failed)).collect()] == [False, True, True]
+
+
+def test_membership_against_a_vocabulary_table(spark):
+    from sheetqc.operators.rules import membership_violations
+
+    vocab = spark.createDataFrame([("micro",), ("meio",), ("macro",), ("blank",), ("micro",)], "term string")
+    df = sheet(spark, ["comm_samp"], [("micro",), ("Micro",), (" macro ",), ("NA",), ("meso",)])
+    got = sorted((r["row"], r["value"]) for r in membership_violations(df, "ss", "comm_samp", vocab, "comm_samp error").collect())
+    assert got == [(2, "Micro"), (5, "meso")]
