@@ -29,8 +29,8 @@ ROWS, BANDS = 5, 38  # two sets that share 75 % miss each other under every band
 HASHES = 192
 BITS = 2
 SKETCH = [f"s{i}" for i in range(HASHES * BITS // 64)]
-# An estimate lies within 0.17 of the true similarity but for one pair in 100,000.
-MARGIN = 0.17
+# Two sets that share 75 % are estimated this much lower once in 4,000 times.
+MARGIN = 0.13
 
 
 def distinct_shingles(column: pa.Array, width: int = WIDTH) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -108,7 +108,8 @@ def estimated_similarity(a: str, b: str) -> F.Column:
 def confirmed(pairs: DataFrame, docs: DataFrame, threshold: int) -> DataFrame:
     """The pairs (a, b) whose full sets share at least ``threshold`` per cent of their union."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.join(wanted, "doc_id", "left_semi").select("doc_id", "text")
+    # The ids grow with the corpus, so they are never broadcast.
+    texts = docs.join(wanted.hint("merge"), "doc_id", "left_semi").select("doc_id", "text")
     sets = settled(texts.mapInArrow(_full_sets, "doc_id long, shingles array<long>"), "shingle-sets")
     left, right = (sets.select(F.col("doc_id").alias(c), F.col("shingles").alias(f"set_{c}")) for c in "ab")
     shared = F.size(F.array_intersect("set_a", "set_b"))
@@ -130,13 +131,14 @@ def near_duplicates(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     columns = "doc_id long, n_shingles long, k1 long, k2 long, bands array<long>, " + ", ".join(f"{s} long" for s in SKETCH)
     rows = settled(docs.mapInArrow(_describe, columns), "signatures")
     filled = rows.where("n_shingles > 0 and doc_id is not null")
-    texts = settled(filled.groupBy("k1", "k2").agg(F.min("doc_id").alias("rep"), *[F.first(c).alias(c) for c in ("bands", *SKETCH)]), "distinct-sets")
+    texts = settled(filled.groupBy("k1", "k2").agg(F.min("doc_id").alias("rep"), *[F.first(c).alias(c) for c in ("n_shingles", "bands", *SKETCH)]), "distinct-sets")
 
     met = texts.select("rep", F.explode("bands").alias("band"))
     shared = settled(met.groupBy("band").agg(F.min("rep").alias("first"), F.max("rep").alias("last")).where("first < last"), "bands")
     members = settled(met.join(shared, "band").select("band", "first", "rep"), "band-members")
-    sketches = texts.select("rep", *SKETCH)
-    plausible = estimated_similarity("x", "y") >= threshold / 100 - MARGIN
+    sketches = texts.select("rep", "n_shingles", *SKETCH)
+    sizes = F.expr(f"100L * least(x.n_shingles, y.n_shingles) >= {threshold}L * greatest(x.n_shingles, y.n_shingles)")
+    plausible = sizes & (estimated_similarity("x", "y") >= threshold / 100 - MARGIN)
 
     tried = settled(members.where("first < rep").select(F.col("first").alias("a"), F.col("rep").alias("b")).distinct(), "first-pairs")
     pairs = tried.join(sketches.alias("x"), F.col("a") == F.col("x.rep")).join(sketches.alias("y"), (F.col("b") == F.col("y.rep")) & plausible)
