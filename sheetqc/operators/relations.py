@@ -9,6 +9,9 @@ from sheetqc.functions.text import blank_if_null, normalized
 from sheetqc.operators.cleaning import mask_rows
 from sheetqc.session import broadcast_if_small
 
+# Parts over which the rows without a key are spread when they meet their parents.
+EMPTY_KEY_PARTS = 256
+
 
 def parent_keys(parent: DataFrame, key: str) -> DataFrame:
     """Distinct raw keys of an (already masked) parent sheet, NULL read as ''."""
@@ -18,13 +21,15 @@ def parent_keys(parent: DataFrame, key: str) -> DataFrame:
 def orphan_flags(child: DataFrame, parent: DataFrame, key: str, flag_name: str = "orphan") -> DataFrame:
     """``child`` plus a flag telling whether its raw key is absent from ``parent``.
 
-    Keys compare as exact raw text (no trimming, case-sensitive). The parent
-    keys are de-duplicated before the join, so the parent side holds one row
-    per key; a hot child key is left to AQE's skew-join splitting.
+    Keys compare as exact raw text (no trimming, case-sensitive). Rows without
+    a key all have the key '' and may be many, so that key is dealt out over
+    ``EMPTY_KEY_PARTS`` parts, in each of which the parent side repeats it.
     """
-    keys = parent_keys(parent, key).withColumn("_matched", F.lit(True))
-    joined = child.withColumn("_key", blank_if_null(F.col(key))).join(keys, "_key", "left")
-    return joined.withColumn(flag_name, F.col("_matched").isNull()).drop("_key", "_matched")
+    part = F.when(F.col("_key") == "", F.pmod(F.xxhash64("_row"), F.lit(EMPTY_KEY_PARTS))).otherwise(F.lit(0).cast("long"))
+    parts = F.expr(f"if(_key = '', sequence(0L, {EMPTY_KEY_PARTS - 1}L), array(0L))")
+    keys = parent_keys(parent, key).select("_key", F.explode(parts).alias("_part"), F.lit(True).alias("_matched"))
+    joined = child.withColumn("_key", blank_if_null(F.col(key))).withColumn("_part", part).join(keys, ["_key", "_part"], "left")
+    return joined.withColumn(flag_name, F.col("_matched").isNull()).drop("_key", "_part", "_matched")
 
 
 def mask_orphans(child: DataFrame, parent: DataFrame, key: str, flag_name: str | None = None) -> DataFrame:

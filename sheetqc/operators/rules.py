@@ -100,7 +100,7 @@ def derived_id_check(sheet: Sheet, column: str, expected: str, diagnosis: str, r
     return [
         Finding(column, f"({c} IS NOT NULL AND {differs})", diagnosis, c,
                 sql.concat(sql.lit(f"{column} should match "), pattern)),
-        Finding(column, f"({c} IS NULL)", diagnosis, sql.NULL, sql.lit(f"{column} is missing")),
+        Finding(column, f"({c} IS NULL)", diagnosis, sql.NULL, sql.lit(f"{column} is missing"), on_missing=True),
     ]
 
 

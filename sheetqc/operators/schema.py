@@ -221,12 +221,12 @@ def schema_findings(
         if spec.column not in present:
             if required and not spec.nullable:
                 out.append(Finding(spec.column, "true", REQUIRED_DIAGNOSIS, sql.NULL,
-                                   sql.lit(f"{spec.column} is required but the column is absent")))
+                                   sql.lit(f"{spec.column} is required but the column is absent"), on_missing=True))
             continue
         c = sql.name(spec.column)
         if required and not spec.nullable:
             out.append(Finding(spec.column, f"({c} IS NULL)", REQUIRED_DIAGNOSIS, sql.NULL,
-                               sql.lit(f"{spec.column} is required")))
+                               sql.lit(f"{spec.column} is required"), on_missing=True))
         if types is not None and spec.data_type not in types:
             continue
         check = type_check(spec, c)

@@ -21,9 +21,9 @@ from sheetqc.operators.cleaning import clean
 from sheetqc.operators.relations import attach_context, site_context
 from sheetqc.operators.rules import CONTEXT_DEPTH, CONTEXT_SITE_ID, Sheet
 from sheetqc.operators.schema import ColumnSpec, schema_findings
+from sheetqc.functions.columns import qcol
 from sheetqc.functions.text import sql_name, sql_string
 from sheetqc.operators.violations import Finding, evaluate, union_all
-from sheetqc.session import spread
 from sheetqc.sources.tables import SHEETS, sheet_columns
 
 # Observatory columns that give a site its context, per habitat.
@@ -87,9 +87,21 @@ def local_findings(alias: str, raw: DataFrame, rules: list[Rule], specs: Mapping
     return findings, need_context
 
 
+def columns_read(raw: DataFrame, findings: list[Finding]) -> DataFrame:
+    """The metadata and the columns that ``findings`` name.
+
+    A finding on a missing cell holds only if the row has some other cell, so
+    it needs the whole sheet.
+    """
+    if any(f.on_missing for f in findings):
+        return raw
+    texts = " ".join(t for f in findings for t in (f.failed, f.value, f.message, f.repair) if t)
+    return raw.select(*[qcol(c) for c in raw.columns if c.startswith("_") or sql_name(c) in texts])
+
+
 def _winning_repairs(alias: str, raw: DataFrame, rules: list[Rule], specs, contexts):
     findings, need_context = local_findings(alias, raw, rules, specs)
-    base = clean(spread(raw))
+    base = clean(raw)
     if need_context:
         base = attach_context(base, contexts[SHEETS[alias].habitat])
     by_column: dict[str, list[Finding]] = {}
@@ -176,7 +188,7 @@ def validate(
             lookups.setdefault(authority, []).append(key_label_pairs(raw, alias, pairs))
         if not findings:
             continue
-        base = clean(spread(raw))
+        base = clean(columns_read(raw, findings))
         if need_context:
             if contexts is None or info.habitat not in contexts:
                 raise ValueError(f"rules on {alias} need the {info.habitat} site context")

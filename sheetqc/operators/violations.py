@@ -44,7 +44,8 @@ class Finding:
     """One potential finding per row, reported when ``failed`` holds.
 
     ``failed``, ``value``, ``message`` and ``repair`` are Spark SQL expressions
-    over the sheet's (normalised) columns.
+    over the sheet's (normalised) columns. ``on_missing`` marks findings that
+    can hold on a row whose other cells are all missing.
     """
 
     column: str
@@ -54,6 +55,7 @@ class Finding:
     message: str | None = None
     repair: str | None = None
     seq: int = 0
+    on_missing: bool = False
 
 
 def _finding_sql(f: Finding) -> str:

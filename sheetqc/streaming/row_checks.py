@@ -1,12 +1,10 @@
 """Validate sampling rows as they land.
 
 Each arriving row is checked against the static catalogue and observatory
-context with the same fused projection as the batch job. A row delivered more
-than once is counted once: rows are de-duplicated on ``(_row, _loaded_at)``
-under a watermark on ``_loaded_at``, so the de-duplication state only spans
-the watermark delay, and a late re-delivery (older than the watermark) is
-dropped. Findings are appended to a Parquet violations table through the
-exactly-once file sink.
+context with the same fused projection as the batch job, and its findings are
+appended to a Parquet table through the exactly-once file sink. The stream
+keeps no state, so a row may land at any time. A row delivered more than once
+gives the same findings again; :func:`row_findings` counts them once.
 """
 
 from __future__ import annotations
@@ -26,13 +24,14 @@ from sheetqc.plans.rulepack import DATE_ORDER, logsheet_rules, select_rules
 LOCAL_RULES = {"depth", "source_mat_id", "comm_samp"} | {f"{x}_after_{y}" for x, y in DATE_ORDER}
 
 
-def landing_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1,
-                   delay: str = "30 days", dedupe: bool = True) -> DataFrame:
-    """Rows of a sheet as its files land under ``path``, by default de-duplicated per delivery."""
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
-    if not dedupe:
-        return stream
-    return stream.withWatermark("_loaded_at", delay).dropDuplicates(["_row", "_loaded_at"])
+def landing_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
+    """Rows of a sheet as its files land under ``path``."""
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+
+
+def row_findings(spark: SparkSession, sink: str) -> DataFrame:
+    """The findings stored in ``sink``, once for each row however often it was delivered."""
+    return spark.read.parquet(sink).distinct().select(*VIOLATION_COLUMNS)
 
 
 def start_row_checks(spark: SparkSession, sources: Mapping[str, str], schemas: Mapping[str, StructType],
@@ -41,7 +40,7 @@ def start_row_checks(spark: SparkSession, sources: Mapping[str, str], schemas: M
     """Start the streaming checks of the sampling sheets ``sources`` (alias -> landing folder)."""
     rules = select_rules(logsheet_rules(habitat), LOCAL_RULES, local_only=True)
     streams = {a: landing_stream(spark, p, schemas[a]) for a, p in sources.items()}
-    findings = validate(streams, rules, specs, contexts).select(*VIOLATION_COLUMNS)
+    findings = validate(streams, rules, specs, contexts)
     writer = (
         findings.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)

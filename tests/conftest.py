@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import pytest
 
@@ -9,10 +8,6 @@ from sheetqc.session import build_session
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", shuffle_partitions=8, driver_memory="4g")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="sheetqc-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     yield session
 
 

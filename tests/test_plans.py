@@ -3,6 +3,7 @@
 import os
 
 from sheetqc.operators.validate import validate
+from sheetqc.plans.checks import check_biomass
 from sheetqc.plans.rulepack import logsheet_rules, select_rules
 from sheetqc.plans.workspace import open_workspace
 
@@ -29,3 +30,10 @@ def test_lookups_read_only_key_and_label_columns(spark, data_root):
     plan = df._jdf.queryExecution().executedPlan().toString()
     scan = [line for line in plan.splitlines() if "water_sampling.parquet" in line][0]
     assert "samp_description" not in scan and "sampl_person_orcid" in scan
+
+
+def test_a_check_on_one_column_reads_only_that_column(spark, data_root):
+    df = check_biomass(spark, os.path.join(data_root, "sf0.001"))
+    scans = [line for line in _plan(df).splitlines() if "water_measured.parquet" in line]
+    assert scans and all("biomass" in line and "meas_notes" not in line for line in scans)
+    assert "RoundRobinPartitioning" not in _plan(df)

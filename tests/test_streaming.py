@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from sheetqc.plans.quality_control import filter_sheets
 from sheetqc.streaming.filter_cascade import cascade_status, start_filter_cascade
-from sheetqc.streaming.row_checks import landing_stream
+from sheetqc.streaming.row_checks import landing_stream, row_findings, start_row_checks
 
 T = [datetime.datetime(2024, 5, d) for d in range(1, 5)]
 S_SCHEMA = "_row long, _site string, _loaded_at timestamp, source_mat_id string, collection_date string"
@@ -27,8 +27,8 @@ def test_cascade_stream_equals_batch_with_late_parents(spark, tmp_path):
     measured = spark.createDataFrame(children, M_SCHEMA)
     _land(sampling, str(tmp_path / "ws"))
     _land(measured, str(tmp_path / "wm"))
-    streams_s = {"water": landing_stream(spark, str(tmp_path / "ws"), sampling.schema, dedupe=False)}
-    streams_m = {"water": landing_stream(spark, str(tmp_path / "wm"), measured.schema, dedupe=False)}
+    streams_s = {"water": landing_stream(spark, str(tmp_path / "ws"), sampling.schema)}
+    streams_m = {"water": landing_stream(spark, str(tmp_path / "wm"), measured.schema)}
     q = start_filter_cascade(spark, streams_s, streams_m, "2024-01-01", str(tmp_path / "events"),
                              str(tmp_path / "checkpoint"), salts=4)
     q.awaitTermination()
@@ -37,3 +37,19 @@ def test_cascade_stream_equals_batch_with_late_parents(spark, tmp_path):
     expected = sorted((r["_row"], r["_blanked"]) for r in batch.collect())
     assert got == expected
     assert dict(got)[100] is False and dict(got)[102] is True and dict(got)[103] is True
+
+
+def test_row_checks_count_late_and_repeated_deliveries_once(spark, tmp_path):
+    schema = "_row long, _site string, _loaded_at timestamp, samp_store_date string, ship_date string"
+    june, march, july = (datetime.datetime(2024, m, 1) for m in (6, 3, 7))
+    first = spark.createDataFrame([(1, "S1", june, "2021-05-02", "2021-05-01")], schema)
+    late = spark.createDataFrame([(2, "S1", march, "2021-05-02", "2021-05-01"), (1, "S2", march, "2021-05-02", "2021-05-01")], schema)
+    again = spark.createDataFrame([(1, "S1", july, "2021-05-02", "2021-05-01")], schema)
+    for part in (first, late, again):
+        part.coalesce(1).write.mode("append").parquet(str(tmp_path / "landing"))
+    contexts = {"water": spark.createDataFrame([], "_site string, _ctx_site_id string, _ctx_tot_depth string")}
+    query = start_row_checks(spark, {"ws": str(tmp_path / "landing")}, {"ws": first.schema}, {}, contexts,
+                             str(tmp_path / "findings"), str(tmp_path / "checkpoint"), habitat="water")
+    query.awaitTermination()
+    found = row_findings(spark, str(tmp_path / "findings")).where("diagnosis like 'ship_date_after%'")
+    assert sorted(r["row"] for r in found.collect()) == [1, 1, 2]
