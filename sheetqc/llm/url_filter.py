@@ -29,7 +29,7 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 SUFFIXES = {
     "top": "substring_index(host, '.', -1)",
     "site": "substring_index(host, '.', -2)",
-    "section": "concat(substring_index(host, '.', -1), '/', split(path, '/', 3)[1])",
+    "section": "concat(substring_index(host, '.', -1), '/', get(split(path, '/', 3), 1))",
 }
 LEXICAL = {
     "url_length": "length(url)",
