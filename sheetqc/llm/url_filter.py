@@ -40,7 +40,7 @@ LEXICAL = {
     "digit_ratio": "length(regexp_replace(url, '[^0-9]', '')) / greatest(length(url), 1)",
     "hyphens": "length(host) - length(replace(host, '-', ''))",
     "parameters": "if(instr(url, '?') = 0, 0, size(split(substring_index(substr(url, instr(url, '?') + 1), '#', 1), '&')))",
-    "entropy": """-aggregate(transform(array_distinct(split(url, '')), c -> (length(url) - length(replace(url, c, ''))) / length(url)),
+    "entropy": """-aggregate(transform(array_distinct(split(url, '')), c -> (length(url) - length(replace(url, c, ''))) / greatest(length(url), 1)),
                   0D, (total, share) -> total + if(share > 0, share * log2(share), 0D))""",
 }
 
