@@ -29,8 +29,8 @@ ROWS, BANDS = 5, 38  # two sets that share 75 % miss each other under every band
 HASHES = 192
 BITS = 2
 SKETCH = [f"s{i}" for i in range(HASHES * BITS // 64)]
-# Two sets that share 75 % are estimated this much lower once in 4,000 times.
-MARGIN = 0.13
+# Two sets that share 75 % are estimated this much lower once in 100,000 times.
+MARGIN = 0.17
 
 
 def distinct_shingles(column: pa.Array, width: int = WIDTH) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
