@@ -8,7 +8,8 @@ full sets.
 
 Equal sets are settled by one representative. Documents that meet under a band are compared with
 the smallest of them first, so a group of thousands of near copies gives thousands of pairs rather
-than millions; pairs of the same band are compared only where this has left them unconnected.
+than millions; pairs of the same band are compared only where this has left them unconnected. Such a
+pair is taken from the first of the bands it shares, not from each.
 """
 
 from __future__ import annotations
@@ -26,11 +27,11 @@ from sheetqc.llm.words import hash_words, mix, shingles, text_buffers
 WIDTH = 5
 THRESHOLD = 75  # per cent of the union that two linked sets share
 ROWS, BANDS = 5, 38  # two sets that share 75 % miss each other under every band once in 30,000 times
-HASHES = 192
+HASHES = 512  # more than the bands need: they make the estimate sharper, so fewer pairs are compared in full
 BITS = 2
 SKETCH = [f"s{i}" for i in range(HASHES * BITS // 64)]
 # Two sets that share 75 % are estimated this much lower once in 100,000 times.
-MARGIN = 0.17
+MARGIN = 0.1
 
 
 def distinct_shingles(column: pa.Array, width: int = WIDTH) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -149,9 +150,11 @@ def near_duplicates(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     placed = members.join(groups, F.col("rep") == F.col("node"), "left").select("band", "rep", F.coalesce("component", "rep").alias("component"))
     placed = settled(placed, "placed")
     split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band")
-    apart = settled(placed.join(settled(split, "split-bands"), "band").join(sketches, "rep"), "apart")
+    apart = settled(placed.join(settled(split, "split-bands"), "band").join(texts.select("rep", "n_shingles", "bands", *SKETCH), "rep"), "apart")
     x, y = apart.alias("x"), apart.alias("y")
-    rest = x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.rep") < F.col("y.rep")) & (F.col("x.component") != F.col("y.component")) & plausible)
+    # Two components make a band a split one, so all bands that such a pair shares are here.
+    once = F.expr("x.band = array_min(array_intersect(x.bands, y.bands))")
+    rest = x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.rep") < F.col("y.rep")) & (F.col("x.component") != F.col("y.component")) & plausible & once)
     rest = settled(rest.select(F.col("x.rep").alias("a"), F.col("y.rep").alias("b")).distinct().join(tried, ["a", "b"], "left_anti"), "pairs")
 
     placed = settled(filled.select("doc_id", "k1", "k2").join(texts.select("k1", "k2", "rep"), ["k1", "k2"]).select("doc_id", "rep"), "representatives")
