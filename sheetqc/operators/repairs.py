@@ -78,15 +78,15 @@ _LATEST = (
 def latest_repairs(violations: DataFrame, table: str) -> DataFrame:
     """One row per addressed row of ``table``: a map column -> repair of the latest rule.
 
-    Repairs are grouped once per row (the group is bounded by the number of
+    A row is addressed by its site and its number there. Repairs are grouped once per row (the group is bounded by the number of
     columns times the number of rules); the winner per column is the one with
     the highest ``rule_seq``.
     """
     v = violations.where((F.col("table") == table) & F.col("repair").isNotNull())
-    per_row = v.groupBy(F.col("row").alias("_row")).agg(
+    per_row = v.groupBy("_site", F.col("row").alias("_row")).agg(
         F.collect_list(F.struct("column", "rule_seq", "repair")).alias("_r")
     )
-    return per_row.selectExpr("_row", f"{_LATEST} AS _repairs")
+    return per_row.selectExpr("_site", "_row", f"{_LATEST} AS _repairs")
 
 
 def apply_repairs(df: DataFrame, violations: DataFrame, table: str) -> DataFrame:
@@ -97,7 +97,7 @@ def apply_repairs(df: DataFrame, violations: DataFrame, table: str) -> DataFrame
     so the table keeps its shape.
     """
     repairs = latest_repairs(violations, table)
-    joined = df.join(repairs, "_row", "left")
+    joined = df.join(repairs, ["_site", "_row"], "left")
     cols = set(sheet_columns(df))
     out = [
         f"coalesce(try_element_at(_repairs, {sql.lit(c)}), {sql.name(c)}) AS {sql.name(c)}"
@@ -110,7 +110,7 @@ def apply_repairs(df: DataFrame, violations: DataFrame, table: str) -> DataFrame
 def changed_cells(df: DataFrame, violations: DataFrame, table: str) -> DataFrame:
     """(table, _row, column, old_value, new_value) for each cell a repair changes."""
     repairs = latest_repairs(violations, table)
-    joined = df.join(repairs, "_row", "inner")
+    joined = df.join(repairs, ["_site", "_row"], "inner")
     entries = []
     for c in sheet_columns(df):
         new = f"try_element_at(_repairs, {sql.lit(c)})"

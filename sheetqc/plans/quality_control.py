@@ -311,14 +311,14 @@ def violation_trend_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     sampling = ws.select(("sampling",))
     v = all_violations(ws).where(F.col("table").isin(*list(sampling)))
     dates = union_all([
-        df.select(F.lit(a).alias("table"), F.col("_row").cast("long").alias("row"),
+        df.select(F.lit(a).alias("table"), "_site", F.col("_row").cast("long").alias("row"),
                   normalized("collection_date").alias("_date"))
         for a, df in sampling.items()
     ], spark)
     month = F.when(leading_date(F.col("_date")).isNotNull(), F.substring("_date", 1, 7))
-    joined = v.join(dates, ["table", "row"], "left").withColumn("month", month)
+    joined = v.join(dates, ["table", "_site", "row"], "left").withColumn("month", month)
     return joined.groupBy("table", "month", "diagnosis").agg(
-        F.count(F.lit(1)).cast("long").alias("n"), F.count_distinct("row").cast("long").alias("n_rows"))
+        F.count(F.lit(1)).cast("long").alias("n"), F.count_distinct("_site", "row").cast("long").alias("n_rows"))
 
 
 def quarantine_bad_rows(spark: SparkSession, data_dir: str, threshold: str = DEFAULT_THRESHOLD) -> DataFrame:
@@ -327,7 +327,7 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str, threshold: str = DEF
     out = run_dir(spark, "quarantine_bad_rows")
     filtered = run_filter(ws, threshold, f"{out}/filtered")
     v = run_validate(ws, filtered, f"{out}/violations")
-    bad = v.where(F.col("repair").isNull()).groupBy("table", F.col("row").alias("_row")).agg(
+    bad = v.where(F.col("repair").isNull()).groupBy("table", "_site", F.col("row").alias("_row")).agg(
         F.count(F.lit(1)).cast("long").alias("n_findings"),
         F.array_sort(F.collect_set("diagnosis")).alias("reasons"),
     )
@@ -336,8 +336,8 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str, threshold: str = DEF
     for a, df in filtered.items():
         rows = clean(df.drop(BLANKED))
         mine = bad.where(F.col("table") == a).drop("table")
-        write_table(rows.join(mine, "_row", "inner"), f"{out}/quarantine/{SHEETS[a].name}")
-        write_table(rows.join(mine, "_row", "left_anti"), f"{out}/clean/{SHEETS[a].name}")
+        write_table(rows.join(mine, ["_site", "_row"], "inner"), f"{out}/quarantine/{SHEETS[a].name}")
+        write_table(rows.join(mine, ["_site", "_row"], "left_anti"), f"{out}/clean/{SHEETS[a].name}")
     return bad.select("table", F.col("_row").cast("long"), "n_findings", "reasons")
 
 

@@ -19,6 +19,8 @@ from sheetqc.sources.commits import CommitLog
 from sheetqc.sources.sinks import write_table
 from sheetqc.sources.tables import sheet_columns
 
+ROW = ["_site", "_row"]  # rows are numbered within their site
+
 
 def merge_rows(stored: DataFrame | None, batch: DataFrame, keys: list[str]) -> DataFrame:
     """Stored rows not addressed by ``batch``, plus every batch row."""
@@ -32,7 +34,7 @@ class CuratedTable:
     def __init__(self, spark: SparkSession, path: str, keys: list[str] | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.keys = keys or ["_row"]
+        self.keys = keys or ROW
         self.log = CommitLog(spark, f"{self.path}/_commits", "rows long, snapshot string")
 
     def current(self) -> DataFrame | None:
@@ -48,13 +50,13 @@ class CuratedTable:
         return seq
 
 
-def changed_cell_count(before: DataFrame, after: DataFrame, key: str = "_row") -> DataFrame:
-    """One row: the rows of ``after`` and how many of its sheet cells differ from ``before`` (same key)."""
+def changed_cell_count(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row: the rows of ``after`` and how many of its sheet cells differ from ``before`` (same site and row)."""
     cols = [c for c in sheet_columns(after) if c in set(before.columns)]
-    b = before.select(key, *[F.col(sql.name(c)).alias(f"b_{i}") for i, c in enumerate(cols)])
-    a = after.select(key, *[F.col(sql.name(c)).alias(f"a_{i}") for i, c in enumerate(cols)])
+    b = before.select(*ROW, *[F.col(sql.name(c)).alias(f"b_{i}") for i, c in enumerate(cols)])
+    a = after.select(*ROW, *[F.col(sql.name(c)).alias(f"a_{i}") for i, c in enumerate(cols)])
     diff = sum((~F.col(f"a_{i}").eqNullSafe(F.col(f"b_{i}"))).cast("long") for i in range(len(cols)))
-    return a.join(b, key, "left").agg(
+    return a.join(b, ROW, "left").agg(
         F.count(F.lit(1)).cast("long").alias("rows"),
         F.coalesce(F.sum(diff), F.lit(0)).cast("long").alias("changed_cells"),
     )

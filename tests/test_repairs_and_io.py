@@ -29,6 +29,20 @@ def test_latest_rule_wins_and_shape_is_kept(spark):
     assert cells == [(1, "a", "x", "later"), (2, "b", "q", "B")]
 
 
+def test_repairs_stay_in_their_site(spark):
+    df = sheet(spark, ["a"], [("x",)]).unionByName(sheet(spark, ["a"], [("y",)], site="S2"))
+    v = _violations(spark, [("ws", "a", 1, "mended", 1)])
+    assert sorted((r["_site"], r["a"]) for r in apply_repairs(df, v, "ws").collect()) == [("S1", "mended"), ("S2", "y")]
+    assert [r["old_value"] for r in changed_cells(df, v, "ws").collect()] == ["x"]
+
+
+def test_merges_stay_in_their_site(spark, out_dir):
+    table = CuratedTable(spark, f"{out_dir}/sites")
+    table.merge(sheet(spark, ["a"], [("x",)]).unionByName(sheet(spark, ["a"], [("y",)], site="S2")))
+    table.merge(sheet(spark, ["a"], [("z",)], site="S2"))
+    assert sorted((r["_site"], r["a"]) for r in table.current().collect()) == [("S1", "x"), ("S2", "z")]
+
+
 def test_csv_round_trip_keeps_cells_and_order(spark, out_dir):
     # Awkward cells made up for the test: quotes, separators, newlines, edge spaces, empty and null.
     rows = [('say "hi", twice', "a\nb"), ("  padded ", ""), (None, "x,y;z"), ("tab\there", '"')]
