@@ -9,7 +9,9 @@ full sets.
 Equal sets are settled by one representative. Documents that meet under a band are compared with
 the smallest of them first, so a group of thousands of near copies gives thousands of pairs rather
 than millions; pairs of the same band are compared only where this has left them unconnected. Such a
-pair is taken from the first of the bands it shares, not from each.
+pair is taken from the first of the bands it shares, not from each. A group may hold many members just
+below the threshold, so their pairs pass a sharper estimate, of ``FINE_HASHES`` minima, before full sets
+are compared.
 """
 
 from __future__ import annotations
@@ -30,8 +32,11 @@ ROWS, BANDS = 5, 38  # two sets that share 75 % miss each other under every band
 HASHES = 512  # more than the bands need: they make the estimate sharper, so fewer pairs are compared in full
 BITS = 2
 SKETCH = [f"s{i}" for i in range(HASHES * BITS // 64)]
+FINE_HASHES = 2048
+FINE_SKETCH = [f"f{i}" for i in range(FINE_HASHES * BITS // 64)]
 # Two sets that share 75 % are estimated this much lower once in 100,000 times.
 MARGIN = 0.1
+FINE_MARGIN = 0.05
 
 
 def distinct_shingles(column: pa.Array, width: int = WIDTH) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -42,13 +47,13 @@ def distinct_shingles(column: pa.Array, width: int = WIDTH) -> Iterator[tuple[in
         yield row, np.concatenate(sets), np.concatenate([[0], np.cumsum([len(s) for s in sets])])
 
 
-def minima(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """``HASHES`` minima (rows) of each run of ``values`` that begins at ``starts`` (columns)."""
-    seeds = mix(np.arange(1, 2 * HASHES + 1, dtype=np.uint64)).astype(np.uint32)
+def minima(values: np.ndarray, starts: np.ndarray, hashes: int = HASHES) -> np.ndarray:
+    """``hashes`` minima (rows) of each run of ``values`` that begins at ``starts`` (columns)."""
+    seeds = mix(np.arange(1, 2 * hashes + 1, dtype=np.uint64)).astype(np.uint32)
     short = (values >> np.uint64(32)).astype(np.uint32)
-    out = np.empty((HASHES, len(starts)), np.uint32)
+    out = np.empty((hashes, len(starts)), np.uint32)
     hashed = np.empty_like(short)
-    for k in range(HASHES):
+    for k in range(hashes):
         np.multiply(short, seeds[2 * k] | np.uint32(1), out=hashed)
         hashed += seeds[2 * k + 1]
         out[k] = np.minimum.reduceat(hashed, starts)
@@ -68,7 +73,7 @@ def packed_bits(low: np.ndarray) -> np.ndarray:
     """The low bits of the minima, packed into 64-bit words (rows) for each set (columns)."""
     bits = ((low * np.uint32(0x9E3779B1)) >> np.uint32(32 - BITS)).astype(np.uint64)
     shifts = np.arange(0, 64, BITS, dtype=np.uint64)[None, :, None]
-    return (bits.reshape(len(SKETCH), 64 // BITS, -1) << shifts).sum(axis=1, dtype=np.uint64).view(np.int64)
+    return (bits.reshape(-1, 64 // BITS, low.shape[1]) << shifts).sum(axis=1, dtype=np.uint64).view(np.int64)
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,19 +103,43 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(bounds) - 1), sets], ["doc_id", "shingles"])
 
 
-def estimated_similarity(a: str, b: str) -> F.Column:
+def _fine_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row, values, bounds in distinct_shingles(batch.column(1)):
+            full = np.flatnonzero(np.diff(bounds))
+            if len(full):
+                sketch = packed_bits(minima(values, bounds[:-1][full], FINE_HASHES))
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(full + row)), *map(pa.array, sketch)], ["doc_id", *FINE_SKETCH])
+
+
+def estimated_similarity(a: str, b: str, sketch: list[str] = SKETCH) -> F.Column:
     """Jaccard similarity from the packed bits of the frames ``a`` and ``b``: the share of equal
     two-bit groups, less the quarter that agree by chance."""
     odd = "bit_count(({x} | shiftrightunsigned({x}, 1)) & 6148914691236517205L)"
-    differ = add_up([F.expr(odd.format(x=f"({a}.{s} ^ {b}.{s})")) for s in SKETCH])
-    return 1 - differ / HASHES / (1 - 2.0 ** -BITS)
+    differ = add_up([F.expr(odd.format(x=f"({a}.{s} ^ {b}.{s})")) for s in sketch])
+    return 1 - differ / (len(sketch) * 64 // BITS) / (1 - 2.0 ** -BITS)
+
+
+def texts_of(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The documents that stand in any of the pairs (a, b)."""
+    wanted = pairs.select(F.col("a").alias("doc_id")).distinct().union(pairs.select("b").distinct())
+    # The ids grow with the corpus, so they are never broadcast.
+    return docs.join(wanted.hint("merge"), "doc_id", "left_semi").select("doc_id", "text")
+
+
+def still_plausible(pairs: DataFrame, docs: DataFrame, threshold: int) -> DataFrame:
+    """The pairs (a, b) that may reach the threshold by the sharper estimate."""
+    columns = "doc_id long, " + ", ".join(f"{s} long" for s in FINE_SKETCH)
+    # Rows that repeat a doc_id may hold other texts; a pair stays if any of them is near enough.
+    sketches = settled(texts_of(pairs, docs).mapInArrow(_fine_sketches, columns), "fine-sketches")
+    both = pairs.join(sketches.alias("x"), F.col("a") == F.col("x.doc_id")).join(sketches.alias("y"), F.col("b") == F.col("y.doc_id"))
+    near = both.where(estimated_similarity("x", "y", FINE_SKETCH) >= threshold / 100 - FINE_MARGIN)
+    return settled(near.select("a", "b").distinct(), "near-pairs")
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, threshold: int) -> DataFrame:
     """The pairs (a, b) whose full sets share at least ``threshold`` per cent of their union."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    # The ids grow with the corpus, so they are never broadcast.
-    texts = docs.join(wanted.hint("merge"), "doc_id", "left_semi").select("doc_id", "text")
+    texts = texts_of(pairs, docs)
     sets = settled(texts.mapInArrow(_full_sets, "doc_id long, shingles array<long>"), "shingle-sets")
     left, right = (sets.select(F.col("doc_id").alias(c), F.col("shingles").alias(f"set_{c}")) for c in "ab")
     shared = F.size(F.array_intersect("set_a", "set_b"))
@@ -160,7 +189,7 @@ def near_duplicates(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     placed = settled(filled.select("doc_id", "k1", "k2").join(texts.select("k1", "k2", "rep"), ["k1", "k2"]).select("doc_id", "rep"), "representatives")
     several = placed.groupBy("doc_id").agg(F.min("rep").alias("a"), F.max("rep").alias("b")).where("a < b")
     same = placed.join(several.select("doc_id", "a"), "doc_id").select("a", F.col("rep").alias("b")).where("a < b")
-    groups = settled(connected_components(links.union(confirmed(rest, docs, threshold)).union(same), "a", "b"), "components")
+    groups = settled(connected_components(links.union(confirmed(still_plausible(rest, docs, threshold), docs, threshold)).union(same), "a", "b"), "components")
 
     found = placed.join(groups, F.col("rep") == F.col("node"), "left").select("doc_id", F.coalesce("component", "rep").alias("component_id"))
     found = settled(found.groupBy("doc_id").agg(F.min("component_id").alias("component_id")), "decisions")
