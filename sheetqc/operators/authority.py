@@ -35,8 +35,14 @@ def single_label(df: DataFrame) -> DataFrame:
     return grouped.where(F.col("_labels") == 1).select("key", "label")
 
 
-def taxon_authority(pages: DataFrame, key: str = "key", page: str = "html") -> DataFrame:
-    """Taxon id -> name from stored taxonomy pages.
+def competing_labels(df: DataFrame) -> DataFrame:
+    """Keys with two or more distinct labels, which an authority rejects, and those labels in order."""
+    grouped = df.distinct().groupBy("key").agg(F.array_sort(F.collect_list("label")).alias("labels"))
+    return grouped.where(F.size("labels") > 1)
+
+
+def taxon_labels(pages: DataFrame, key: str = "key", page: str = "html") -> DataFrame:
+    """(key, label) of every stored taxonomy page that names its taxon.
 
     The name is the text of the first ``<title>`` (entities decoded), after its
     first '(' and up to the next '(' or the end, less its last character.
@@ -48,8 +54,12 @@ def taxon_authority(pages: DataFrame, key: str = "key", page: str = "html") -> D
     pieces = F.split(F.col("_title"), r"\(", -1)
     inner = F.try_element_at(pieces, F.lit(2))
     label = F.substring(inner, F.lit(1), F.greatest(F.length(inner) - 1, F.lit(0)))
-    named = titled.where(F.size(pieces) >= 2).select("key", label.alias("label"))
-    return single_label(named)
+    return titled.where(F.size(pieces) >= 2).select("key", label.alias("label"))
+
+
+def taxon_authority(pages: DataFrame, key: str = "key", page: str = "html") -> DataFrame:
+    """Taxon id -> name from stored taxonomy pages, for ids whose pages agree."""
+    return single_label(taxon_labels(pages, key, page))
 
 
 _PERSON_SCHEMA = (
@@ -58,8 +68,8 @@ _PERSON_SCHEMA = (
 )
 
 
-def orcid_authority(responses: DataFrame, key: str = "key", status: str = "status", body: str = "body") -> DataFrame:
-    """ORCID -> person name from stored registry responses.
+def orcid_labels(responses: DataFrame, key: str = "key", status: str = "status", body: str = "body") -> DataFrame:
+    """(key, label) of every stored registry response that names its person.
 
     Only status-200 responses whose body parses count; the name is the given
     names, a space and the family name, and a response lacking either gives no
@@ -69,7 +79,12 @@ def orcid_authority(responses: DataFrame, key: str = "key", status: str = "statu
     name = parsed["person"]["name"]
     label = F.concat(name["given-names"]["value"], F.lit(" "), name["family-name"]["value"])
     ok = responses.where(F.col(status) == 200).select(F.col(key).alias("key"), label.alias("label"))
-    return single_label(ok.where(F.col("label").isNotNull()))
+    return ok.where(F.col("label").isNotNull())
+
+
+def orcid_authority(responses: DataFrame, key: str = "key", status: str = "status", body: str = "body") -> DataFrame:
+    """ORCID -> person name from stored registry responses, for ORCIDs whose responses agree."""
+    return single_label(orcid_labels(responses, key, status, body))
 
 
 def key_label_pairs(df: DataFrame, table: str, pairs: list[tuple[str, str, int]]) -> DataFrame | None:

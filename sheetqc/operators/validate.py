@@ -119,7 +119,7 @@ def _winning_repairs(alias: str, raw: DataFrame, rules: list[Rule], specs, conte
 
 def changed_cells_in_place(alias: str, raw: DataFrame, rules: list[Rule], specs: Mapping[str, list[ColumnSpec]] | None,
                            contexts: Mapping[str, DataFrame] | None = None) -> DataFrame:
-    """(table, _row, column, old_value, new_value) of each cell the sheet's own repairs change.
+    """(_site, table, _row, column, old_value, new_value) of each cell the sheet's own repairs change.
 
     Equal to the changed cells of apply_repairs over the sheet's violations,
     computed in the projection that checks the row.
@@ -127,13 +127,13 @@ def changed_cells_in_place(alias: str, raw: DataFrame, rules: list[Rule], specs:
     base, winners = _winning_repairs(alias, raw, rules, specs, contexts)
     if not winners:
         return base.sparkSession.createDataFrame(
-            [], "table string, _row bigint, column string, old_value string, new_value string")
+            [], "_site string, table string, _row bigint, column string, old_value string, new_value string")
     entries = ", ".join(
         f"CASE WHEN ({w}) IS NOT NULL AND NOT (({w}) <=> {sql_name(c)}) THEN named_struct("
         f"'column', {sql_string(c)}, 'old_value', {sql_name(c)}, 'new_value', {w}) END"
         for c, w in winners.items()
     )
-    return base.selectExpr(f"{sql_string(alias)} AS table", "CAST(_row AS BIGINT) AS _row",
+    return base.selectExpr("_site", f"{sql_string(alias)} AS table", "CAST(_row AS BIGINT) AS _row",
                            f"inline(array_compact(array({entries})))")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetqc.functions.text import normalized
-from sheetqc.operators.authority import percent_encode
+from sheetqc.operators.authority import competing_labels, orcid_labels, percent_encode, taxon_labels
 from sheetqc.operators.report import annotate_violations as annotate
 from sheetqc.operators.report import violation_report as report
 from sheetqc.operators.schema import catalogue_type_errors as type_errors
@@ -147,6 +147,17 @@ def orcid_authority(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_workspace(spark, data_dir).persons
 
 
+def authority_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys whose stored answers, fetched once or again, disagree on the label."""
+    sources = {"taxon": (taxon_labels, "taxon_pages", "taxon_refetches"),
+               "orcid": (orcid_labels, "person_responses", "person_refetches")}
+    parts = []
+    for authority, (labels, *tables) in sources.items():
+        answers = union_all([labels(load_table(spark, data_dir, t)) for t in tables], spark)
+        parts.append(competing_labels(answers).select(F.lit(authority).alias("authority"), "key", "labels"))
+    return union_all(parts, spark)
+
+
 def taxon_keys(ws: Workspace) -> DataFrame:
     """(_site, key) of every sampling row with both tax_id and scientific_name."""
     parts = []

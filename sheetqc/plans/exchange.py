@@ -7,12 +7,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheetqc.functions.columns import qcol
 from sheetqc.operators.cleaning import number_rows
 from sheetqc.operators.violations import union_all
-from sheetqc.plans.workspace import open_workspace
+from sheetqc.plans.quality_control import BLANKED, DEFAULT_THRESHOLD, check_threshold, run_quality_control
+from sheetqc.plans.workspace import Workspace, open_workspace
 from sheetqc.session import run_dir
 from sheetqc.sources.csv import ingest_sheet, read_sheet_csv, sheet_positions, write_sheet_csv
-from sheetqc.sources.sinks import write_table
+from sheetqc.sources.sinks import read_sheets, write_table
 from sheetqc.sources.tables import SHEETS, sheet_columns
 
 
@@ -63,6 +65,39 @@ def ingest_logsheets(spark: SparkSession, csv_root: str, columns: Mapping[str, l
     return landed
 
 
+def csv_quality_control(ws: Workspace, csv_root: str, columns: Mapping[str, list[str]], out_dir: str,
+                        threshold: str = DEFAULT_THRESHOLD) -> dict[str, DataFrame]:
+    """The whole job from CSV to CSV.
+
+    Lands the sheets under ``csv_root`` (see :func:`ingest_logsheets`) and checks and repairs them with
+    the catalogue and lookup tables of ``ws``. Besides the outputs of the whole job, ``out_dir`` gets the
+    filtered sheets (``filtered_csv/``) and the repaired ones (``repaired_csv/``, a file for each table
+    and site) as headed CSV. Returns alias -> repaired sheet as read back from its files, ``_row`` being
+    the position of a record in its file.
+    """
+    check_threshold(threshold)
+    landed = ingest_logsheets(ws.spark, csv_root, columns, f"{out_dir}/landed")
+    job = Workspace(ws.spark, landed, lambda: ws.catalogue, lambda: ws.taxon_pages, lambda: ws.person_responses)
+    run_quality_control(job, out_dir, threshold)
+    repaired = {}
+    for a, cols in columns.items():
+        name = SHEETS[a].name
+        stages = read_sheets(ws.spark, {s: f"{out_dir}/{s}/{name}" for s in ("filtered", "transformed")})
+        write_sheet_csv(stages["filtered"].drop(BLANKED), f"{out_dir}/filtered_csv/{name}", cols)
+        write_sheet_csv(stages["transformed"], f"{out_dir}/repaired_csv/{name}", cols, one_file_per_site=True)
+        repaired[a] = ingest_sheet(ws.spark, f"{out_dir}/repaired_csv/{name}", cols)
+    return repaired
+
+
+def records(sheets: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per record of the sheets: table, site, record number and its cells in header order."""
+    return union_all([
+        df.select(F.lit(a).alias("table"), "_site", F.col("_row").cast("long").alias("record"),
+                  F.array(*[F.coalesce(qcol(c), F.lit("")) for c in sheet_columns(df)]).alias("cells"))
+        for a, df in sheets.items()
+    ], next(iter(sheets.values())).sparkSession)
+
+
 def landing_counts(landed: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and site: rows landed and the largest row number."""
     return union_all([

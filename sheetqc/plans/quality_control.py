@@ -24,6 +24,7 @@ from sheetqc.operators.relations import mask_orphans as cascade, orphan_flags
 from sheetqc.operators.repairs import apply_repairs as repair, changed_cells
 from sheetqc.operators.report import annotate_violations as annotate
 from sheetqc.operators.report import violation_report as report
+from sheetqc.operators.resubmissions import repeated_ids
 from sheetqc.operators.validate import changed_cells_in_place, repair_in_place
 from sheetqc.operators.violations import VIOLATION_COLUMNS, union_all
 from sheetqc.plans.checks import all_violations
@@ -281,6 +282,23 @@ def apply_repairs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(parts, spark).select("table", "_row", "column", "new_value")
 
 
+def repair_preview_by_site(spark: SparkSession, data_dir: str, threshold: str = DEFAULT_THRESHOLD) -> DataFrame:
+    """The cells that a run would repair, with their site, old and new value. Nothing is written."""
+    ws = open_workspace(spark, data_dir)
+    filtered = {a: df.drop(BLANKED) for a, df in filter_sheets(ws.sheets, threshold).items()}
+    rules, contexts = rule_pack("all"), ws.contexts(filtered)
+    return union_all([changed_cells_in_place(a, df, rules, ws.specs, contexts) for a, df in filtered.items()], spark)
+
+
+def repeated_sample_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sample ids on several sampling rows, with the columns in which those rows disagree."""
+    ws = open_workspace(spark, data_dir)
+    return union_all([
+        repeated_ids(clean(df), "source_mat_id").select(F.lit(a).alias("table"), "*")
+        for a, df in ws.select(("sampling",)).items()
+    ], spark)
+
+
 def repair_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per diagnosis: findings, those with a repair, and cells the repairs change."""
     ws = open_workspace(spark, data_dir)
