@@ -108,7 +108,7 @@ def apply_repairs(df: DataFrame, violations: DataFrame, table: str) -> DataFrame
 
 
 def changed_cells(df: DataFrame, violations: DataFrame, table: str) -> DataFrame:
-    """(table, _row, column, old_value, new_value) for each cell a repair changes."""
+    """(_site, table, _row, column, old_value, new_value) for each cell a repair changes."""
     repairs = latest_repairs(violations, table)
     joined = df.join(repairs, ["_site", "_row"], "inner")
     entries = []
@@ -121,9 +121,9 @@ def changed_cells(df: DataFrame, violations: DataFrame, table: str) -> DataFrame
         )
     if not entries:
         return df.sparkSession.createDataFrame(
-            [], "table string, _row bigint, column string, old_value string, new_value string"
+            [], "_site string, table string, _row bigint, column string, old_value string, new_value string"
         )
     return joined.selectExpr(
-        f"{sql.lit(table)} AS table", "CAST(_row AS BIGINT) AS _row",
+        "_site", f"{sql.lit(table)} AS table", "CAST(_row AS BIGINT) AS _row",
         "inline(array_compact(array(" + ", ".join(entries) + ")))",
     )

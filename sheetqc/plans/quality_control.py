@@ -257,7 +257,7 @@ def repair_logsheets(spark: SparkSession, data_dir: str, threshold: str = DEFAUL
     violations = run_validate(ws, filtered, f"{out}/violations")
     run_repair(filtered, violations, f"{out}/transformed")
     parts = [changed_cells(clean(df.drop(BLANKED)), violations, a) for a, df in filtered.items()]
-    return union_all(parts, spark)
+    return union_all(parts, spark).drop("_site")
 
 
 def _raw_repairs(ws: Workspace, job: str) -> tuple[DataFrame, list[DataFrame]]:
@@ -304,8 +304,9 @@ def repair_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = open_workspace(spark, data_dir)
     v, parts = _raw_repairs(ws, "repair_coverage")
     changed = union_all(parts, spark).select(
-        "table", F.col("_row").alias("row"), "column", F.lit(True).alias("_changed"))
-    cells = v.select("diagnosis", "table", "row", "column").distinct().join(changed, ["table", "row", "column"], "left")
+        "table", "_site", F.col("_row").alias("row"), "column", F.lit(True).alias("_changed"))
+    address = ["table", "_site", "row", "column"]
+    cells = v.select("diagnosis", *address).distinct().join(changed, address, "left")
     changed_per = cells.groupBy("diagnosis").agg(F.count_if(F.col("_changed").isNotNull()).alias("cells_changed"))
     counts = v.groupBy("diagnosis").agg(
         F.count(F.lit(1)).alias("n"), F.count("repair").alias("n_repairable"))
