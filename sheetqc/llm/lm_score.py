@@ -1,14 +1,13 @@
-"""Scores documents by a language model that mixes hashed contexts bit by bit.
+"""Scores documents by a language model that mixes contexts bit by bit.
 
-A text is its words, A-Z as a-z, and one end. A word is spelled byte by byte with a closing space,
-and every bit is predicted from the bits seen so far under several contexts: the last one, two,
-three, four and six bytes. Logistic mixing joins these predictions with weights that depend on how
-much is known of the long contexts; the weights adapt online, and an adaptive map refines the
-outcome. Words of the training documents are also predicted whole, by their counts. As a word's probability depends on the word alone, it is computed once for each distinct
-word of the corpus and joined to the texts.
+The model (``context_mixing``) reads whole texts, so a word's probability depends on what stands
+before it. Texts are dealt out in chunks. Each chunk sends its distinct runs of bytes, with their counts,
+to the parts that hold all runs of the same contexts; the parts learn the mixing weights, price the
+runs and send the prices back. Counts come from all training documents, and no table of them has
+to fit into one task.
 
-Counts come from all training documents. Words so frequent that few can exist are broadcast; the
-others are looked up by a join, in which no key has many rows.
+The base score prices words by their counts alone. Words so frequent that few can exist are
+broadcast; the others are looked up by a join, in which no key has many rows.
 """
 
 from __future__ import annotations
@@ -17,240 +16,178 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheetqc.llm import context_mixing as cm
 from sheetqc.llm.labels import in_fold
 from sheetqc.llm.tables import settled
-from sheetqc.llm.words import hash_words, lower_bytes, spans, text_buffers
+from sheetqc.llm.words import hash_words, text_buffers
 
 HELD_OUT = (10, 0)
-ORDERS = (1, 2, 3, 4, 6)
-SLOTS = 1 << 19  # for each order
-LEARNED_WORDS = 60_000  # about as many words, drawn as often as they occur, teach the mixing weights
+CHUNK_BYTES = 12 << 20  # of text, about
 FREQUENT = 1 << 19  # a word with this share of all tokens or more is frequent, so there are no more of them
 BUFFERED_WORDS = 1_000_000
 UNSEEN = 0.1  # count added to every token in the base score
-PRIOR = 0.05  # count added to both bits of every context
-RATE, CHUNK = 0.02, 1 << 14
-MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-
-
-def spelled(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The bytes of some words, each closed by a space; a hash of the context of each byte for
-    every order (rows); and the word that each belongs to."""
-    sizes = ends - starts + 1
-    at = spans(starts, sizes)
-    owner = np.repeat(np.arange(len(starts)), sizes)
-    text = np.append(lower_bytes(data), np.uint8(32))[np.minimum(at, len(data))]
-    text[np.cumsum(sizes) - 1] = 32
-    place = at - starts[owner]
-    contexts, total = [], np.zeros(len(text), np.uint64)
-    for back in range(1, ORDERS[-1] + 1):
-        before = np.zeros(len(text), np.uint64)
-        before[back:] = text[:-back]
-        total = total * np.uint64(0x100000001B3) + np.where(place >= back, before, np.uint64(256 if back == 1 else 257))
-        if back in ORDERS:
-            contexts.append(total * MULTIPLIER)
-    return text, np.stack(contexts), owner
-
-
-def slots_of(text: np.ndarray, contexts: np.ndarray, bit: int) -> tuple[np.ndarray, np.ndarray]:
-    """Slots (orders, bytes) under which bit 0 to 7 of each byte is counted, and the bits."""
-    node = (np.uint64(1) << np.uint64(bit)) | (text >> np.uint8(7 - bit) >> np.uint8(1)).astype(np.uint64)
-    hashed = ((contexts ^ (node * np.uint64(0xD6E8FEB86659FD93))) * MULTIPLIER) >> np.uint64(64 - SLOTS.bit_length() + 1)
-    return hashed.astype(np.int64) + np.arange(len(ORDERS))[:, None] * SLOTS, (text >> np.uint8(7 - bit)) & 1
-
-
-def squash(x: np.ndarray) -> np.ndarray:
-    """Probability from log odds."""
-    return 1 / (1 + np.exp(-np.clip(x, -20, 20)))
-
-
-class ContextMixer:
-    """Predicts bits from the counts of their contexts."""
-
-    GATES, STEPS = 64, 33
-
-    def __init__(self, zeros: np.ndarray, ones: np.ndarray):
-        self.zeros, self.ones = zeros, ones
-        self.weights = np.full((self.GATES, len(ORDERS)), 0.3)
-        self.map = np.tile(squash(np.linspace(-8, 8, self.STEPS)), (self.GATES, 1))
-
-    def predict(self, zeros: np.ndarray, ones: np.ndarray) -> tuple:
-        """Probability of a one from the counts (orders, bits), and what led to it."""
-        inputs = np.log((ones + PRIOR) / (zeros + PRIOR))
-        known = np.minimum(np.log2(1 + zeros[-2:] + ones[-2:]), 7).astype(np.int64)
-        gate = known[0] * 8 + known[1]
-        mixed = squash((self.weights[gate].T * inputs).sum(axis=0))
-        step = np.clip(np.rint((np.log(mixed / (1 - mixed)) + 8) * 2), 0, self.STEPS - 1).astype(np.int64)
-        return np.clip((mixed + self.map[gate, step]) / 2, 1e-6, 1 - 1e-6), mixed, inputs, gate, step
-
-    def learn(self, words: list[bytes], counts: np.ndarray) -> None:
-        """Adapt weights and map to words as if each were met once more than elsewhere."""
-        sizes = np.array([len(w) for w in words])
-        ends = np.cumsum(sizes)
-        text, contexts, owner = spelled(np.frombuffer(b"".join(words), np.uint8), ends - sizes, ends)
-        for part in np.split(np.arange(len(text)), range(CHUNK // 8, len(text), CHUNK // 8)):
-            for bit in range(8):
-                slots, actual = slots_of(text[part], contexts[:, part], bit)
-                own = np.minimum(counts[owner[part]], 1)
-                zeros = np.maximum(self.zeros[slots] - own * (actual == 0), 0)
-                ones = np.maximum(self.ones[slots] - own * (actual == 1), 0)
-                _, mixed, inputs, gate, step = self.predict(zeros, ones)
-                rows = np.bincount(gate, minlength=self.GATES)
-                error = actual - mixed
-                change = np.stack([np.bincount(gate, error * x, self.GATES) for x in inputs], axis=1)
-                self.weights += RATE * change / np.sqrt(np.maximum(rows, 1))[:, None]
-                cell = gate * self.STEPS + step
-                hits = np.bincount(cell, minlength=self.map.size).reshape(self.map.shape)
-                ones_seen = np.bincount(cell, actual, self.map.size).reshape(self.map.shape)
-                self.map += (ones_seen - hits * self.map) / (hits + 200)
-
-    def log10_probability(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """log10 of the probability of each word."""
-        total = np.zeros(len(starts))
-        for a in range(0, len(starts), 4096):
-            text, contexts, owner = spelled(data, starts[a : a + 4096], ends[a : a + 4096])
-            found = np.zeros(len(text))
-            for bit in range(8):
-                slots, actual = slots_of(text, contexts, bit)
-                p = self.predict(self.zeros[slots], self.ones[slots])[0]
-                found += np.log10(np.where(actual == 1, p, 1 - p))
-            total[a : a + 4096] = np.bincount(owner, found, len(starts[a : a + 4096]))
-        return total
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(hash, word, occurrences, occurrences in training) of the distinct words of a task."""
-    known, counts, spelling = np.zeros(0, np.uint64), np.zeros((0, 2), np.int64), np.zeros(0, object)
+    """(hash, occurrences, occurrences in training) of the distinct words of a task."""
+    known, counts = np.zeros(0, np.uint64), np.zeros((0, 2), np.int64)
 
     def found() -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(known.view(np.int64)), pa.array(spelling, pa.binary()), *map(pa.array, np.ascontiguousarray(counts.T))], ["hash", "word", "n", "c"])
+        return pa.RecordBatch.from_arrays([pa.array(known.view(np.int64)), *map(pa.array, np.ascontiguousarray(counts.T))], ["hash", "n", "c"])
 
     for batch in batches:
         for row, end, data, offsets in text_buffers(batch.column(1)):
             words = hash_words(data, offsets)
             held = np.repeat(batch.column(0).slice(row, end - row).to_numpy(zero_copy_only=False), np.diff(words.bounds))
-            hashes, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
+            hashes, which = np.unique(words.hashes, return_inverse=True)
             n = np.stack([np.bincount(which, minlength=len(hashes)), np.bincount(which[~held.astype(bool)], minlength=len(hashes))], axis=1)
             at = np.minimum(np.searchsorted(known, hashes), max(0, len(known) - 1))
             old = known[at] == hashes if len(known) else np.zeros(len(hashes), bool)
             counts[at[old]] += n[old]
-            new, raw = np.flatnonzero(~old), lower_bytes(data).tobytes()
-            text = np.empty(len(new), object)
-            text[:] = [raw[a:b] for a, b in zip(words.starts[first[new]], words.ends[first[new]])]
-            known = np.concatenate([known, hashes[new]])
+            known = np.concatenate([known, hashes[~old]])
             order = np.argsort(known)
-            known, counts, spelling = known[order], np.concatenate([counts, n[new]])[order], np.concatenate([spelling, text])[order]
+            known, counts = known[order], np.concatenate([counts, n[~old]])[order]
             if len(known) > BUFFERED_WORDS:
                 yield found()
-                known, counts, spelling = known[:0], counts[:0], spelling[:0]
+                known, counts = known[:0], counts[:0]
     yield found()
 
 
-def _word_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    column = column.cast(pa.large_binary())
-    _, where, what = column.buffers()
-    offsets = np.frombuffer(where, np.int64)[column.offset : column.offset + len(column) + 1]
-    return np.frombuffer(what, np.uint8) if what is not None and what.size else np.zeros(0, np.uint8), offsets[:-1], offsets[1:]
+def _chunk_runs(texts: pa.ChunkedArray, held: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct runs of some texts in order, and how often each occurs in training."""
+    runs, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for row, end, data, offsets in text_buffers(texts):
+        out = np.repeat(held[row:end], np.diff(offsets) + 1)
+        for own, done in cm.runs_of(data, offsets):
+            kept = ~out[done : done + len(own)]
+            for some, weight in ((own[kept], 1), (own[~kept], 0)):
+                distinct, n = np.unique(some, return_counts=True)
+                runs.append(distinct)
+                counts.append(n * weight)
+    return cm.add_counts(np.concatenate(runs), np.concatenate(counts))
 
 
-def _count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(slot, zeros, ones) of all contexts of the training words of a task."""
-    seen = np.zeros((2, len(ORDERS) * SLOTS))
+def _part_runs(pieces: list[dict]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """The runs that each chunk sent to a part; all distinct ones in order, and their counts."""
+    sent = [np.cumsum(cm.from_planes(p["runs"], np.uint64), dtype=np.uint64) for p in pieces]
+    return sent, *cm.add_counts(np.concatenate(sent), np.concatenate([cm.from_planes(p["counts"], np.uint32) for p in pieces]).astype(np.int64))
+
+
+def _short_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(run, n) of the runs with short contexts."""
     for batch in batches:
-        data, starts, ends = _word_bytes(batch.column(0))
-        counts = batch.column(1).to_numpy()
-        for a in range(0, len(starts), 1 << 14):
-            text, contexts, owner = spelled(data, starts[a : a + (1 << 14)], ends[a : a + (1 << 14)])
-            weight = counts[a : a + (1 << 14)][owner].astype(float)
-            for bit in range(8):
-                slots, actual = slots_of(text, contexts, bit)
-                for row in slots:
-                    np.add.at(seen, (actual, row), weight)
-    used = np.flatnonzero(seen.any(axis=0))
-    for part in np.split(used, range(1 << 16, len(used), 1 << 16)):
-        yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(seen[0, part]), pa.array(seen[1, part])], ["slot", "zeros", "ones"])
-
-
-def train_mixer(words: DataFrame, tokens: int) -> ContextMixer:
-    """Count the contexts of all training words (``word``, ``c``) and adapt the mixing weights."""
-    seen = words.where("c > 0").select("word", "c")
-    table = seen.mapInArrow(_count_contexts, "slot long, zeros double, ones double").groupBy("slot").agg(F.sum("zeros").cast("float").alias("zeros"), F.sum("ones").cast("float").alias("ones")).toArrow()
-    zeros, ones = np.zeros(len(ORDERS) * SLOTS, np.float32), np.zeros(len(ORDERS) * SLOTS, np.float32)
-    slots = table["slot"].to_numpy()
-    zeros[slots], ones[slots] = table["zeros"].to_numpy(), table["ones"].to_numpy()
-    mixer = ContextMixer(zeros, ones)
-    draw = F.pmod(F.xxhash64("word"), F.lit(1 << 30)) / (1 << 30) < F.col("c") * (LEARNED_WORDS / max(1, tokens))
-    drawn = sorted((bytes(word), count) for word, count in seen.where(draw).collect())
-    if drawn:
-        order = np.random.default_rng(1).permutation(len(drawn))
-        mixer.learn([drawn[i][0] for i in order], np.array([drawn[i][1] for i in order]))
-    return mixer
+        for pieces in batch.column(0):
+            _, runs, counts = _part_runs(pieces.as_py())
+            runs, counts = cm.add_counts(cm.shortened(runs, cm.SHORT), counts)
+            yield pa.RecordBatch.from_arrays([pa.array(runs.view(np.int64)), pa.array(counts)], ["run", "n"])
+
+
+def run_prices(docs: DataFrame, chunks: int) -> DataFrame:
+    """(chunk, part, prices): log10 probabilities of the distinct runs of each chunk of ``docs``
+    (``chunk``, ``held_out``, ``text``), in order within each of the parts they belong to."""
+    parts = chunks + 32
+
+    def send(table: pa.Table) -> pa.Table:
+        runs, counts = _chunk_runs(table["text"], table["held_out"].to_numpy().astype(bool))
+        part = cm.parts_of(runs, parts)
+        order = np.argsort(part, kind="stable")
+        bounds = np.searchsorted(part[order], np.arange(parts + 1))
+        own = [order[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
+        filled = [i for i in range(parts) if len(own[i])]
+        return pa.table({
+            "chunk": pa.array([table["chunk"][0].as_py()] * len(filled), pa.int64()), "part": pa.array(filled, pa.int64()),
+            "runs": pa.array([cm.to_planes(np.diff(runs[own[i]], prepend=np.uint64(0))) for i in filled], pa.binary()),
+            "counts": pa.array([cm.to_planes(counts[own[i]].astype(np.uint32)) for i in filled], pa.binary())})
+
+    sent = docs.groupBy("chunk").applyInArrow(send, "chunk long, part long, runs binary, counts binary")
+    held = settled(sent.groupBy("part").agg(F.collect_list(F.struct("chunk", "runs", "counts")).alias("pieces")), "byte-runs")
+    table = held.select("pieces").mapInArrow(_short_runs, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).toArrow().sort_by("run")
+    short = cm.short_counts(table["run"].to_numpy().view(np.uint64), table["n"].to_numpy())
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights, bits, hits = np.zeros((cm.GATES, len(cm.ORDERS))), np.zeros(cm.GATES), np.zeros((cm.GATES, cm.STEPS))
+        for batch in batches:
+            for pieces in batch.column(0):
+                _, runs, counts = _part_runs(pieces.as_py())
+                w, b, h = cm.learn(runs, counts, cm.all_counts(runs, counts, short))
+                weights, bits, hits = weights + w, bits + b, hits + h
+        yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()]) for x in (weights, bits, hits)], ["weights", "bits", "hits"])
+
+    found = held.select("pieces").mapInArrow(learn, "weights binary, bits binary, hits binary").collect()
+    shapes = (cm.GATES, len(cm.ORDERS)), (cm.GATES,), (cm.GATES, cm.STEPS)
+    mixer = cm.ContextMixer(*(sum((np.frombuffer(r[i]).reshape(shape) for r in found), np.zeros(shape)) for i, shape in enumerate(shapes)))
+
+    def price(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, pieces in zip(batch.column(0).to_pylist(), batch.column(1)):
+                pieces = pieces.as_py()
+                sent, runs, counts = _part_runs(pieces)
+                prices = mixer.log10_probability(runs, cm.all_counts(runs, counts, short))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([p["chunk"] for p in pieces], pa.int64()), pa.array([part] * len(pieces), pa.int64()),
+                     pa.array([cm.to_planes(prices[np.searchsorted(runs, own)]) for own in sent], pa.binary())], ["chunk", "part", "prices"])
+
+    return held.select("part", "pieces").mapInArrow(price, "chunk long, part long, prices binary")
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
     """For each row of ``docs`` (``doc_id``, ``text``): ``held_out``; ``n_tokens``, its words and
     end; ``n_known`` of them seen in training; ``train_tokens``; ``base_score``, the log10
-    probability by smoothed token counts; ``score``, that by the context-mixing model; and
-    ``bits_per_byte`` of the latter.
+    probability by smoothed token counts; ``score``, that of its bytes and end by the
+    context-mixing model; and ``bits_per_byte`` of the latter.
 
     Null and empty texts are one end. Rows that repeat a ``doc_id``, or have none, are scored each;
     those without one belong to training. Other columns are not read.
     """
     docs = docs.select("doc_id", in_fold(*HELD_OUT).alias("held_out"), "text")
-    counted = docs.select("held_out", "text").mapInArrow(_count_words, "hash long, word binary, n long, c long")
-    words = settled(counted.groupBy("hash").agg(F.min("word").alias("word"), F.sum("n").alias("n"), F.sum("c").alias("c")), "words")
-    texts = docs.where("not held_out").count()
+    words = docs.select("held_out", "text").mapInArrow(_count_words, "hash long, n long, c long")
+    words = settled(words.groupBy("hash").agg(F.sum("n").alias("n"), F.sum("c").alias("c")), "words")
+    texts, size = docs.agg(F.count(F.when(~F.col("held_out"), 1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
     every, tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("c"), F.lit(0)), F.count(F.when(F.col("c") > 0, 1))).first()
-    mixer = train_mixer(words, tokens)
     tokens, distinct = tokens + texts, distinct + (texts > 0)
     space = tokens + UNSEEN * (distinct + 1)
-    end_share = (texts + 1) / (tokens + 2)
-    whole = tokens / (tokens + distinct + 1)  # how often a word is one that training holds, by its rate of new words
-
-    def price(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts = batch.column(3).to_numpy()
-            spelling = 10 ** np.maximum(mixer.log10_probability(*_word_bytes(batch.column(1))), -300)
-            cost = np.log10((counts * whole / max(1, tokens) + (1 - whole) * spelling) * (1 - end_share))
-            base = np.log10((counts + UNSEEN) / space)
-            known = (batch.column(3).to_numpy() > 0).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), *map(pa.array, (known, base, cost))], ["hash", "n", "known", "base", "cost"])
-
-    priced = settled(words.select("hash", "word", "n", "c").mapInArrow(price, "hash long, n long, known long, base double, cost double"), "word-scores")
-    frequent = priced.where(F.col("n") >= max(1, every / FREQUENT)).drop("n").toArrow().sort_by("hash") if every else priced.limit(0).drop("n").toArrow()
-    common, values = frequent["hash"].to_numpy(), np.stack([frequent[c].to_numpy() for c in ("known", "base", "cost")]).astype(float)
-
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        next_row = TaskContext.get().partitionId() << 40
-        for batch in batches:
-            for row, end, data, offsets in text_buffers(batch.column(2)):
-                found = hash_words(data, offsets)
-                hashes = found.hashes.view(np.int64)
-                at = np.minimum(np.searchsorted(common, hashes), max(0, len(common) - 1))
-                hit = common[at] == hashes if len(common) else np.zeros(len(hashes), bool)
-                owner = np.repeat(np.arange(end - row), np.diff(found.bounds))
-                sums = [np.bincount(owner[hit], v[at[hit]], end - row) for v in values]
-                rest = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(~hit)])[found.bounds], pa.int32()), pa.array(hashes[~hit]))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(next_row, next_row + end - row)), batch.column(0).slice(row, end - row), batch.column(1).slice(row, end - row),
-                     pa.array(np.diff(found.bounds)), pa.array(np.diff(offsets)), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2]), rest],
-                    ["row", "doc_id", "held_out", "n_words", "n_bytes", "known", "base", "cost", "rest"])
-                next_row += end - row
-
-    columns = "row long, doc_id long, held_out boolean, n_words long, n_bytes long, known long, base double, cost double, rest array<long>"
-    rows = settled(docs.mapInArrow(look_up, columns), "document-words")
+    priced = words.select("hash", "n", (F.col("c") > 0).cast("long").alias("known"), F.log10((F.col("c") + UNSEEN) / F.lit(float(space))).alias("base"))
+    frequent = priced.where(F.col("n") >= max(1, every / FREQUENT)).drop("n").toArrow().sort_by("hash")
+    common, values = frequent["hash"].to_numpy(), np.stack([frequent[c].to_numpy() for c in ("known", "base")]).astype(float)
+
+    chunks = 1 + size // CHUNK_BYTES
+    docs = docs.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)))
+    prices = run_prices(docs.select("chunk", "held_out", "text"), chunks)
+
+    def score(table: pa.Table, prices: pa.Table) -> pa.Table:
+        runs, _ = _chunk_runs(table["text"], np.zeros(len(table), bool))
+        order = np.argsort(cm.parts_of(runs, chunks + 32), kind="stable")
+        own = np.empty(len(runs), np.float32)
+        own[order] = np.concatenate([cm.from_planes(p.as_py(), np.float32) for p in prices.sort_by("part")["prices"]])
+        price, out, first = cm.PriceList(runs, own), [], table["chunk"][0].as_py() << 40
+        for row, end, data, offsets in text_buffers(table["text"]):
+            costs = np.concatenate([price(some) for some, _ in cm.runs_of(data, offsets)])
+            cost = np.add.reduceat(costs, offsets[:-1] + np.arange(end - row), dtype=float)
+            found = hash_words(data, offsets)
+            hashes = found.hashes.view(np.int64)
+            at = np.minimum(np.searchsorted(common, hashes), max(0, len(common) - 1))
+            hit = common[at] == hashes if len(common) else np.zeros(len(hashes), bool)
+            owner = np.repeat(np.arange(end - row), np.diff(found.bounds))
+            known, base = (np.bincount(owner[hit], v[at[hit]], end - row) for v in values)
+            rest = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(~hit)])[found.bounds], pa.int32()), pa.array(hashes[~hit]))
+            rows = table.slice(row, end - row)
+            out.append(pa.table({
+                "row": np.arange(first + row, first + end), "doc_id": rows["doc_id"], "held_out": rows["held_out"], "n_words": np.diff(found.bounds),
+                "n_bytes": np.diff(offsets), "known": known.astype(np.int64), "base": base, "score": cost, "rest": rest}))
+        return pa.concat_tables(out)
+
+    columns = "row long, doc_id long, held_out boolean, n_words long, n_bytes long, known long, base double, score double, rest array<long>"
+    rows = settled(docs.groupBy("chunk").cogroup(prices.groupBy("chunk")).applyInArrow(score, columns), "document-words")
     rare = rows.select("row", F.explode("rest").alias("hash")).join(priced.drop("n"), "hash")
-    rare = rare.groupBy("row").agg(*[F.sum(c).alias(f"rare_{c}") for c in ("known", "base", "cost")])
-    full = {c: F.col(c) + F.coalesce(f"rare_{c}", F.lit(0)) for c in ("known", "base", "cost")}
-    score = full["cost"] + float(np.log10(end_share))
+    rare = rare.groupBy("row").agg(*[F.sum(c).alias(f"rare_{c}") for c in ("known", "base")])
+    full = {c: F.col(c) + F.coalesce(f"rare_{c}", F.lit(0)) for c in ("known", "base")}
     return rows.drop("rest").join(rare, "row", "left").select(
         "doc_id", "held_out", (F.col("n_words") + 1).alias("n_tokens"), (full["known"] + int(texts > 0)).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"), (full["base"] + float(np.log10((texts + UNSEEN) / space))).alias("base_score"),
-        score.alias("score"), (-score / np.log10(2) / (F.col("n_bytes") + 1)).alias("bits_per_byte"))
+        "score", (-F.col("score") / np.log10(2) / (F.col("n_bytes") + 1)).alias("bits_per_byte"))
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

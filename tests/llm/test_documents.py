@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from sheetqc.llm.context_mixing import SHORT, ContextMixer, add_counts, all_counts, learn, runs_of, short_counts, shortened
 from sheetqc.llm.decontamination import contaminated_documents, drop_contaminated
 from sheetqc.llm.language_id import identify_languages, keep_identified
 from sheetqc.llm.lm_score import score_documents
@@ -114,6 +115,32 @@ def test_base_scores_equal_plain_counts(spark, odd_texts):
         assert r["score"] < 0
 
 
+def test_scores_depend_on_the_order_of_words(spark):
+    phrase = prose(7, 12).split()
+    texts = [(i, " ".join(phrase)) for i in range(1, 60)] + [(100 + i, prose(i, 40)) for i in range(60)]
+    rows = score_documents(frame(spark, [*texts, (900, " ".join(phrase)), (901, " ".join(reversed(phrase))), (902, None)])).collect()
+    found = {r["doc_id"]: r for r in rows}
+    assert len(rows) == len(texts) + 3
+    assert found[900]["base_score"] == pytest.approx(found[901]["base_score"])
+    assert found[900]["score"] > found[901]["score"] + 5
+    assert score_documents(frame(spark, texts).limit(0)).count() == 0
+
+
+def test_contexts_are_counted_apart_and_priced_as_a_distribution():
+    texts = [prose(i, 2000).encode() for i in range(3)]
+    runs = np.concatenate([r for r, _ in runs_of(np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)]))])
+    plain = Counter(t[max(0, i - 6) : i + 1].rjust(7, b"\xff") for text in texts for t in [text + b"\xff"] for i in range(len(t)))
+    distinct, counts = add_counts(runs, np.ones(len(runs), np.int64))
+    assert len(distinct) == len(plain) and sorted(counts) == sorted(plain.values())
+    context = distinct[:1] >> np.uint64(8) << np.uint64(8)
+    every = np.concatenate([distinct, context + np.arange(256, dtype=np.uint64)])
+    every, counts = add_counts(every, np.concatenate([counts, np.zeros(256, np.int64)]))
+    short = short_counts(*add_counts(shortened(every, SHORT), counts))
+    tables = all_counts(every, counts, short)
+    prices = ContextMixer(*learn(every, counts, tables)).log10_probability(every, tables)
+    assert (10 ** prices[every >> np.uint64(8) == context >> np.uint64(8)]).sum() == pytest.approx(1, abs=1e-3)
+
+
 def test_classifiers_on_held_out_documents(spark):
     toxic = lambda i: i % 4 == 0
     texts = [(i, prose(i, 60) + (" slurword badword" if toxic(i) else "") + ("!! !!" * 30 if i % 3 == 0 else "")) for i in range(400)]
