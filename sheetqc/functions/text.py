@@ -12,6 +12,9 @@ EDGE_SPACE = r"(?U)\A[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z"
 # One white-space character of that set, to test a cell's first and last character.
 SPACE_CHAR = r"(?U)^[\s\x1c-\x1f]$"
 
+# A run of white space anywhere in a text.
+SPACE_RUN = r"(?U)[\s\x1c-\x1f]+"
+
 # Texts that stand for a missing cell after stripping (case-sensitive):
 # empty, "nan", Latin "NA" and Greek "ΝΑ" (U+039D U+0391).
 MISSING_TOKENS = ("", "nan", "NA", "ΝΑ")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from sheetqc.functions.text import normalized_sql, sql_string
+from sheetqc.functions.text import SPACE_RUN, normalized_sql, sql_string, ustrip
 from sheetqc.session import broadcast_if_small
 
 _TITLE = r"(?is)<title[^>]*>(.*?)</title>"
@@ -124,3 +124,41 @@ def percent_encode(c: Column) -> Column:
     encoded = F.replace(encoded, F.lit("+"), F.lit("%20"))
     encoded = F.replace(encoded, F.lit("*"), F.lit("%2A"))
     return F.replace(encoded, F.lit("%7E"), F.lit("~"))
+
+
+def name_form(c: Column, persons: bool) -> Column:
+    """How names are compared: in lower case, every run of white space as one space, none at the ends.
+
+    For ``persons`` a text with exactly one comma, 'Family, Given', reads 'Given Family'.
+    """
+    if persons:
+        parts = F.split(c, ",", -1)
+        c = F.when(F.size(parts) == 2, F.concat_ws(" ", parts[1], parts[0])).otherwise(c)
+    return ustrip(F.regexp_replace(F.lower(c), SPACE_RUN, " "))
+
+
+def keys_by_name(authority: DataFrame, persons: bool) -> DataFrame:
+    """(name, candidates): the keys of each label, in order, with labels brought to ``name_form``."""
+    named = authority.select(name_form(F.col("label"), persons).alias("name"), "key")
+    return named.groupBy("name").agg(F.array_sort(F.collect_set("key")).alias("candidates"))
+
+
+def names_without_key(df: DataFrame, table: str, pairs: list[tuple[str, str]]) -> DataFrame | None:
+    """(table, row, column, name) of the cells that give a name while the key beside it is missing.
+
+    ``pairs`` lists (key column, name column). All pairs of a sheet come from one scan of these columns.
+    """
+    pairs = [p for p in pairs if set(p) <= set(df.columns)]
+    if not pairs:
+        return None
+    structs = ", ".join(
+        f"named_struct('column', {sql_string(k)}, 'key', {normalized_sql(k)}, 'name', {normalized_sql(n)})" for k, n in pairs)
+    cells = df.selectExpr(f"{sql_string(table)} AS table", "CAST(_row AS BIGINT) AS row", f"inline(array({structs}))")
+    return cells.where(F.col("key").isNull() & F.col("name").isNotNull()).drop("key")
+
+
+def suggest_keys(names: DataFrame, authority: DataFrame, persons: bool) -> DataFrame:
+    """``names`` with the ``candidates`` that the authority has for them; names it does not know are left out."""
+    index = keys_by_name(authority, persons).withColumnRenamed("name", "_form")
+    formed = names.withColumn("_form", name_form(F.col("name"), persons))
+    return formed.join(broadcast_if_small(index), "_form").select(*names.columns, "candidates")

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sheetqc.functions.columns import qcol
 from sheetqc.functions.parse import leading_date
 from sheetqc.functions.text import missing_to_null_sql, sql_name, sql_string, strip_sql
-from sheetqc.functions.columns import qcol
 from sheetqc.sources.tables import sheet_columns
 
 # Rows per numbering bucket. `_row` is a unique integer, so a bucket of
@@ -59,7 +59,7 @@ def mask_rows(df: DataFrame, flag: Column, flag_name: str | None = None) -> Data
     """Set every sheet cell of flagged rows to ''; rows keep their place and metadata."""
     cols = set(sheet_columns(df))
     out = [
-        F.when(flag, F.lit("")).otherwise(F.col(c)).alias(c) if c in cols else F.col(c)
+        F.when(flag, F.lit("")).otherwise(qcol(c)).alias(c) if c in cols else qcol(c)
         for c in df.columns
     ]
     if flag_name:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetqc.functions.text import blank_if_null, normalized
@@ -48,15 +48,46 @@ def site_context(observatory: DataFrame, columns: dict[str, str]) -> DataFrame:
     a blank first row gives NULL context values. Missing observatory columns
     give NULL.
     """
-    present = set(observatory.columns)
-    fields = [
-        (normalized(src) if src in present else F.lit(None).cast("string")).alias(name)
-        for name, src in columns.items()
-    ]
-    first = observatory.groupBy("_site").agg(F.min_by(F.struct(*fields), F.col("_row")).alias("_ctx"))
-    return first.select("_site", *[F.col(f"_ctx.{name}").alias(name) for name in columns])
+    first = observatory.groupBy("_site").agg(F.min_by(_context_cells(observatory, columns), F.col("_row")).alias("_ctx"))
+    return first.select("_site", "_ctx.*")
+
+
+def site_context_at(landings: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """As :func:`site_context`, from the row of each site that landed last; of several, the highest ``_row``."""
+    last = landings.groupBy("_site").agg(F.max_by(_context_cells(landings, columns), F.struct("_loaded_at", "_row")).alias("_ctx"))
+    return last.select("_site", "_ctx.*")
+
+
+def _context_cells(rows: DataFrame, columns: dict[str, str]) -> Column:
+    present = set(rows.columns)
+    return F.struct(*[
+        (normalized(src) if src in present else F.lit(None).cast("string")).alias(name) for name, src in columns.items()])
 
 
 def attach_context(df: DataFrame, context: DataFrame) -> DataFrame:
     """Left join each row to its site's context row (broadcast when the context is small)."""
     return df.join(broadcast_if_small(context), "_site", "left")
+
+
+def latest_by_key(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """``columns`` of one row for each ``key``: the one that landed last, then that with the highest ``_row``.
+
+    Rows without a key are left out. The choice is made where the rows are read before they meet, so a key
+    on very many rows is no burden.
+    """
+    newest = F.max_by(F.struct(*columns), F.struct("_loaded_at", "_row"))
+    return df.where(F.col(key).isNotNull()).groupBy(key).agg(newest.alias("_latest")).select(key, "_latest.*")
+
+
+def value_periods(landings: DataFrame, value: Column, before: Column) -> DataFrame:
+    """(_site, value, since, until): the unbroken periods in which a site's latest landing gives one ``value``.
+
+    Of landings at the same time the one with the highest ``_row`` counts. Landings that repeat the value
+    continue its period. Until its first landing a site has the value ``before``. ``since`` is null for
+    the first period and ``until`` for the last.
+    """
+    at_once = landings.groupBy("_site", F.col("_loaded_at").alias("since")).agg(F.max_by(F.struct(value.alias("value")), "_row")["value"].alias("value"))
+    at_once = at_once.unionByName(landings.select("_site").distinct().select("_site", F.lit(None).cast("timestamp").alias("since"), before.cast("string").alias("value")))
+    by_time = Window.partitionBy("_site").orderBy("since")
+    changes = at_once.withColumn("_before", F.lag(F.struct("value")).over(by_time)).where(F.col("_before").isNull() | ~F.col("_before.value").eqNullSafe(F.col("value")))
+    return changes.select("_site", "value", "since", F.lead("since").over(by_time).alias("until"))

@@ -11,6 +11,10 @@ from sheetqc.operators.violations import Finding
 from sheetqc.sources.tables import sheet_columns
 
 
+# ASCII digits and nothing else, not even a line break at the end.
+WHOLE_NUMBER = r"\A[0-9]+\z"
+
+
 def _items(c: str) -> str:
     return f"split({c}, ';', -1)"
 
@@ -39,7 +43,7 @@ def term_accession(item: str, marker: str) -> str:
 def term_list_repair(c: str, marker: str, prefix: str) -> str:
     """URI list for a ';' list of ``label [MARKER:digits]`` terms, or NULL if any item fails."""
     accessions = f"transform({_items(c)}, i -> {term_accession('i', marker)})"
-    ok = f"forall({accessions}, a -> a IS NOT NULL AND a RLIKE '^[0-9]+$')"
+    ok = f"forall({accessions}, a -> a IS NOT NULL AND {sql.rlike('a', WHOLE_NUMBER)})"
     joined = f"array_join(transform({accessions}, a -> concat({sql.lit(prefix)}, a)), ';')"
     return f"CASE WHEN {ok} THEN {joined} END"
 

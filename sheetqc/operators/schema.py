@@ -66,7 +66,8 @@ class ColumnSpec:
 
 
 def _field(c: str, lower: bool) -> Column:
-    v = F.coalesce(ustrip(F.col(c)), F.lit("nan"))
+    """A stripped catalogue field; one that is null or '' reads as 'nan', like an empty cell of a catalogue file."""
+    v = F.coalesce(ustrip(F.nullif(F.col(c), F.lit(""))), F.lit("nan"))
     return F.lower(v) if lower else v
 
 
@@ -86,7 +87,7 @@ def _normalised_catalogue(catalogue: DataFrame) -> DataFrame:
 
 
 def catalogue_type_errors(catalogue: DataFrame) -> DataFrame:
-    """Catalogue records whose declared type is unknown (a null type reads as 'nan')."""
+    """Catalogue records whose declared type is unknown (a null or empty type reads as 'nan')."""
     norm = _normalised_catalogue(catalogue)
     return norm.where(~F.col("_declared").isin(*KNOWN_TYPES)).select(
         "position", "LogsheetColumnTitle", "DataTypeOut"

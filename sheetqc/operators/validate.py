@@ -58,14 +58,17 @@ class Rule:
     needs_context: bool = False
 
 
+def context_columns(habitat: str) -> dict[str, str]:
+    """Context column of the rules -> the habitat's observatory column."""
+    return {CONTEXT_SITE_ID: SITE_ID_COLUMN[habitat], CONTEXT_DEPTH: DEPTH_COLUMN}
+
+
 def contexts_from(observatories: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Habitat -> per-site context table from that habitat's observatory sheet."""
     out = {}
     for alias, obs in observatories.items():
         habitat = SHEETS[alias].habitat
-        out[habitat] = site_context(
-            obs, {CONTEXT_SITE_ID: SITE_ID_COLUMN[habitat], CONTEXT_DEPTH: DEPTH_COLUMN}
-        )
+        out[habitat] = site_context(obs, context_columns(habitat))
     return out
 
 
@@ -99,7 +102,9 @@ def columns_read(raw: DataFrame, findings: list[Finding]) -> DataFrame:
     return raw.select(*[qcol(c) for c in raw.columns if c.startswith("_") or sql_name(c) in texts])
 
 
-def _winning_repairs(alias: str, raw: DataFrame, rules: list[Rule], specs, contexts):
+def winning_repairs(alias: str, raw: DataFrame, rules: list[Rule], specs: Mapping[str, list[ColumnSpec]] | None,
+                    contexts: Mapping[str, DataFrame] | None) -> tuple[DataFrame, dict[str, str]]:
+    """The normalised sheet without its empty rows, and column -> SQL of the repair that its cells get, or NULL."""
     findings, need_context = local_findings(alias, raw, rules, specs)
     base = clean(raw)
     if need_context:
@@ -124,7 +129,7 @@ def changed_cells_in_place(alias: str, raw: DataFrame, rules: list[Rule], specs:
     Equal to the changed cells of apply_repairs over the sheet's violations,
     computed in the projection that checks the row.
     """
-    base, winners = _winning_repairs(alias, raw, rules, specs, contexts)
+    base, winners = winning_repairs(alias, raw, rules, specs, contexts)
     if not winners:
         return base.sparkSession.createDataFrame(
             [], "_site string, table string, _row bigint, column string, old_value string, new_value string")
@@ -147,12 +152,46 @@ def repair_in_place(alias: str, raw: DataFrame, rules: list[Rule], specs: Mappin
     The result equals applying the sheet's violations with the join-based
     apply_repairs.
     """
-    base, winners = _winning_repairs(alias, raw, rules, specs, contexts)
+    base, winners = winning_repairs(alias, raw, rules, specs, contexts)
     out = [f"coalesce({winners[c]}, {sql_name(c)}) AS {sql_name(c)}" if c in winners else sql_name(c)
            for c in raw.columns]
     return base.selectExpr(*out)
 
 
+def wanted_lookups(alias: str, raw: DataFrame, rules: list[Rule]) -> dict[str, list[tuple[str, str, int]]]:
+    """Authority -> (key column, label column, rule position) of the lookup rules that apply to a sheet."""
+    info, columns = SHEETS[alias], set(sheet_columns(raw))
+    wanted: dict[str, list[tuple[str, str, int]]] = {}
+    for seq, rule in enumerate(rules, start=1):
+        if rule.lookup and rule.tab == info.tab and info.habitat in rule.habitats and {rule.lookup.key, rule.lookup.label} <= columns:
+            wanted.setdefault(rule.lookup.authority, []).append((rule.lookup.key, rule.lookup.label, seq))
+    return wanted
+
+
+def lookup_findings(pairs: DataFrame, authority: str, labels: DataFrame, rules: list[Rule]) -> DataFrame:
+    """Findings for the ``key_label_pairs`` of any sheets whose label is not the one that an authority gives."""
+    found = lookup_mismatches(pairs, labels)
+    diagnosis = F.lit(None).cast("string")
+    message = F.lit(None).cast("string")
+    for seq, rule in enumerate(rules, start=1):
+        if rule.lookup is None or rule.lookup.authority != authority:
+            continue
+        hit = F.col("rule_seq") == seq
+        diagnosis = F.when(hit, F.lit(rule.lookup.diagnosis)).otherwise(diagnosis)
+        message = F.when(hit, rule.lookup.message(F.col("key"), F.col("expected"))).otherwise(message)
+    return found.select(
+        diagnosis.alias("diagnosis"),
+        "table",
+        F.col("label_column").alias("column"),
+        F.col("_row").alias("row"),
+        F.col("label").alias("value"),
+        message.alias("extended_diagnosis"),
+        F.lit(None).cast("string").alias("repair"),
+        "_site",
+        F.col("rule_seq").cast("int").alias("rule_seq"),
+    )
+
+
 def validate(
     sheets: Mapping[str, DataFrame],
     rules: list[Rule] | None = None,
@@ -172,19 +211,10 @@ def validate(
     spark = sheets[next(iter(sheets))].sparkSession
     frames: list[DataFrame] = []
     lookups: dict[str, list[DataFrame]] = {}
-    lookup_rules: dict[int, Lookup] = {}
     for alias, raw in sheets.items():
         info = SHEETS[alias]
-        cols = set(sheet_columns(raw))
         findings, need_context = local_findings(alias, raw, rules, specs, types, required)
-        wanted: dict[str, list[tuple[str, str, int]]] = {}
-        for seq, rule in enumerate(rules, start=1):
-            if rule.lookup is None or rule.tab != info.tab or info.habitat not in rule.habitats:
-                continue
-            if rule.lookup.key in cols and rule.lookup.label in cols:
-                wanted.setdefault(rule.lookup.authority, []).append((rule.lookup.key, rule.lookup.label, seq))
-                lookup_rules[seq] = rule.lookup
-        for authority, pairs in wanted.items():
+        for authority, pairs in wanted_lookups(alias, raw, rules).items():
             lookups.setdefault(authority, []).append(key_label_pairs(raw, alias, pairs))
         if not findings:
             continue
@@ -197,27 +227,5 @@ def validate(
     for authority, parts in lookups.items():
         if authorities is None or authority not in authorities:
             raise ValueError(f"lookup rules need the {authority!r} authority")
-        stacked = union_all(parts, spark)
-        found = lookup_mismatches(stacked, authorities[authority])
-        diagnosis = F.lit(None).cast("string")
-        message = F.lit(None).cast("string")
-        for seq, lk in lookup_rules.items():
-            if lk.authority != authority:
-                continue
-            hit = F.col("rule_seq") == seq
-            diagnosis = F.when(hit, F.lit(lk.diagnosis)).otherwise(diagnosis)
-            message = F.when(hit, lk.message(F.col("key"), F.col("expected"))).otherwise(message)
-        frames.append(
-            found.select(
-                diagnosis.alias("diagnosis"),
-                "table",
-                F.col("label_column").alias("column"),
-                F.col("_row").alias("row"),
-                F.col("label").alias("value"),
-                message.alias("extended_diagnosis"),
-                F.lit(None).cast("string").alias("repair"),
-                "_site",
-                F.col("rule_seq").cast("int").alias("rule_seq"),
-            )
-        )
+        frames.append(lookup_findings(union_all(parts, spark), authority, authorities[authority], rules))
     return union_all(frames, spark)

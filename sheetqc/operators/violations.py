@@ -72,12 +72,15 @@ def _finding_sql(f: Finding) -> str:
     return f"CASE WHEN coalesce({f.failed}, false) THEN named_struct({fields}) END"
 
 
-def evaluate(df: DataFrame, table: str, findings: list[Finding]) -> DataFrame:
-    """Evaluate ``findings`` over ``df`` (one row per sheet row) in one projection."""
+def evaluate(df: DataFrame, table: str, findings: list[Finding], keep: tuple[str, ...] = ()) -> DataFrame:
+    """Evaluate ``findings`` over ``df`` (one row per sheet row) in one projection.
+
+    Each finding also carries the columns ``keep`` of its row.
+    """
     if not findings:
         return empty_violations(df.sparkSession)
     array = "array(" + ", ".join(_finding_sql(f) for f in findings) + ")"
-    exploded = df.selectExpr("CAST(_row AS BIGINT) AS row", "_site", f"inline(array_compact({array}))")
+    exploded = df.selectExpr("CAST(_row AS BIGINT) AS row", "_site", *keep, f"inline(array_compact({array}))")
     return exploded.selectExpr(
         "diagnosis",
         f"{sql.lit(table)} AS table",
@@ -88,6 +91,7 @@ def evaluate(df: DataFrame, table: str, findings: list[Finding]) -> DataFrame:
         "repair",
         "_site",
         "rule_seq",
+        *keep,
     )
 
 

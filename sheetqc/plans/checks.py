@@ -11,7 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetqc.functions.text import normalized
-from sheetqc.operators.authority import competing_labels, orcid_labels, percent_encode, taxon_labels
+from sheetqc.operators.authority import (
+    competing_labels,
+    names_without_key,
+    orcid_labels,
+    percent_encode,
+    suggest_keys,
+    taxon_labels,
+)
 from sheetqc.operators.report import annotate_violations as annotate
 from sheetqc.operators.report import violation_report as report
 from sheetqc.operators.schema import catalogue_type_errors as type_errors
@@ -199,6 +206,19 @@ def unresolved_orcids(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def suggest_missing_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For sheet rows that name a taxon or person without its id, the ids that the authorities have for the name.
+
+    Several candidates mean that the name is ambiguous; names that no authority knows are left out.
+    """
+    ws = open_workspace(spark, data_dir)
+    taxa = [names_without_key(df, a, [("tax_id", "scientific_name")]) for a, df in ws.select(("sampling",)).items()]
+    persons = [names_without_key(df, a, PERSON_PAIRS[SHEETS[a].tab])
+               for a, df in ws.select(("sampling", "observatory")).items()]
+    return suggest_keys(union_all(taxa, spark), ws.taxa, persons=False).unionByName(
+        suggest_keys(union_all(persons, spark), ws.persons, persons=True))
+
+
 def lookup_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """ORCIDs in use whose stored responses never succeeded: attempts and last status."""
     ws = open_workspace(spark, data_dir)

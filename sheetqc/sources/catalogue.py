@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sheetqc.session import broadcast_if_small
 from sheetqc.sources.tables import load_table
 
 CATALOGUE_FIELDS = ("LogsheetType", "LogsheetTab", "LogsheetColumnTitle", "DataTypeOut", "Requirement", "BaseURI")
@@ -25,7 +26,7 @@ def with_file_position(df: DataFrame, name: str = "position") -> DataFrame:
     earlier = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = files.select("_file", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
     return (
-        meta.join(F.broadcast(offsets), "_file")
+        meta.join(broadcast_if_small(offsets), "_file")
         .withColumn(name, (F.col("_offset") + F.col("_index") + 1).cast("long"))
         .drop("_file", "_index", "_offset")
     )
