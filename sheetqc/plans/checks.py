@@ -19,16 +19,20 @@ from sheetqc.operators.authority import (
     suggest_keys,
     taxon_labels,
 )
+from sheetqc.operators.cleaning import clean
+from sheetqc.operators.profile import column_counts, proposed_columns
 from sheetqc.operators.report import annotate_violations as annotate
 from sheetqc.operators.report import violation_report as report
 from sheetqc.operators.schema import catalogue_type_errors as type_errors
 from sheetqc.operators.schema import schema_coverage as coverage
+from sheetqc.operators.typing_errors import suggest_parents
 from sheetqc.operators.validate import validate
 from sheetqc.operators.violations import VIOLATION_COLUMNS, public, union_all
 from sheetqc.plans.rulepack import DEFAULT_ID_PREFIX, PERSON_PAIRS, logsheet_rules as rule_pack, select_rules
 from sheetqc.plans.workspace import Workspace, open_workspace
+from sheetqc.session import broadcast_if_small
 from sheetqc.sources.catalogue import with_file_position
-from sheetqc.sources.tables import SHEETS, load_table
+from sheetqc.sources.tables import SHEETS, alias, load_table
 
 TAXON_URL = "https://www.ncbi.nlm.nih.gov/Taxonomy/Browser/wwwtax.cgi?id="
 ORCID_URL = "https://pub.orcid.org/v3.0/"
@@ -219,6 +223,26 @@ def suggest_missing_ids(spark: SparkSession, data_dir: str) -> DataFrame:
         suggest_keys(union_all(persons, spark), ws.persons, persons=True))
 
 
+def suggest_parent_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For measured rows whose sample id is unknown, the sampling ids that differ from it by one typing error or in case."""
+    ws = open_workspace(spark, data_dir)
+    parts = []
+    for a, df in ws.select(("measured",)).items():
+        samples = ws.sheets[alias(SHEETS[a].habitat, "sampling")]
+        ids = [sheet.select("_row", normalized("source_mat_id").alias("source_mat_id")) for sheet in (df, samples)]
+        parts.append(suggest_parents(*ids, "source_mat_id").select(
+            F.lit(a).alias("table"), F.col("_row").cast("long").alias("row"), "source_mat_id", "edits", "candidates"))
+    return union_all(parts, spark)
+
+
+def propose_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A draft catalogue of every sheet column, from its cells, beside what the catalogue declares."""
+    ws = open_workspace(spark, data_dir)
+    drafts = union_all([proposed_columns(column_counts(clean(df))).select(F.lit(a).alias("table"), "*") for a, df in ws.sheets.items()], spark)
+    declared = ws.resolved.select("table", "column", F.col("data_type").alias("declared_type"))
+    return drafts.join(broadcast_if_small(declared), ["table", "column"], "left")
+
+
 def lookup_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """ORCIDs in use whose stored responses never succeeded: attempts and last status."""
     ws = open_workspace(spark, data_dir)
