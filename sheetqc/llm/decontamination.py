@@ -6,6 +6,8 @@ fingerprints into bytes: two that differ in at most ``RADIUS`` bits have at leas
 differs in ``RADIUS // 8`` or fewer, so an index of near bytes finds all of them. The windows found
 are then compared with the item exactly, by the shared weight of their shingles.
 
+An item of fewer words than a shingle is looked for as it is.
+
 A window without a single shingle of any item has similarity zero and is not fingerprinted.
 Benchmark items go to the tasks in blocks of at most ``BLOCK_ITEMS``; documents are never shuffled.
 """
@@ -21,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from sheetqc.llm.words import hash_words, mix, shingles, spans, text_buffers
+from sheetqc.llm.words import Words, hash_words, mix, shingles, spans, text_buffers
 
 WIDTH = 5
 SIMILARITY = 0.75
@@ -83,6 +85,7 @@ class ItemIndex:
 
     def __init__(self, items: list[Row]):
         self.ids, self.bags, by_size = [], [], defaultdict(list)
+        self.short: dict[int, dict[int, list[int]]] = {}  # number of words -> hash of the item -> items
         for item in items:
             data = np.frombuffer(item.text.encode(), np.uint8)
             words = hash_words(data, np.array([0, len(data)]))
@@ -91,6 +94,9 @@ class ItemIndex:
                 by_size[len(hashes)].append((len(self.ids), fingerprints(bit_sums(hashes), np.array([0]), len(hashes))[0]))
                 self.ids.append(item.item_id)
                 self.bags.append(bag(hashes))
+            elif len(words.hashes):
+                whole = int(shingles(words, len(words.hashes))[0][0])
+                self.short.setdefault(len(words.hashes), {}).setdefault(whole, []).append(item.item_id)
         self.sizes = {k: NearFingerprints([i for i, _ in v], np.array([p for _, p in v])) for k, v in sorted(by_size.items())}
         self.known = np.array(sorted({s for b in self.bags for s in b}), np.uint64)
         self.mask = np.uint64((1 << max(16, 4 + len(self.known).bit_length())) - 1)
@@ -128,11 +134,23 @@ class ItemIndex:
                         best[item] = (found, -begin - at, length + WIDTH - 1, bits)
         return best
 
+    def short_items(self, words: Words) -> Iterator[tuple[int, int, tuple]]:
+        """(text, item, first place) for each item of few words that stands in a text."""
+        for size, items in self.short.items():
+            runs, bounds = shingles(words, size)
+            at = np.flatnonzero(np.isin(runs, np.array(list(items), np.uint64)))
+            text = np.searchsorted(bounds, at, side="right") - 1
+            _, first = np.unique(np.stack([text.astype(np.uint64), runs[at]]), axis=1, return_index=True)
+            for i in first.tolist():
+                for item in items[int(runs[at[i]])]:
+                    yield int(text[i]), item, (1.0, int(bounds[text[i]] - at[i]), size, 0)
 
     def scan(self, column: pa.Array) -> Iterator[tuple[int, int, tuple]]:
         """(row, item, best window) for each text of a column and item found in it."""
-        for row, _, data, offsets in text_buffers(column) if self.ids else ():
-            hashes, bounds = shingles(hash_words(data, offsets), WIDTH)
+        for row, _, data, offsets in text_buffers(column) if self.ids or self.short else ():
+            words = hash_words(data, offsets)
+            yield from ((row + i, item, window) for i, item, window in self.short_items(words))
+            hashes, bounds = shingles(words, WIDTH)
             touched = self.touched(hashes)
             for i in np.unique(np.searchsorted(bounds, touched, side="right") - 1).tolist():
                 a, b = bounds[i], bounds[i + 1]
@@ -156,7 +174,8 @@ def contaminated_documents(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     ``docs`` needs ``doc_id`` and ``text``, ``items`` ``item_id`` and ``text``; others are not
     read. Words are parted by white space, A-Z count as a-z. Null and empty texts hold nothing and
-    match nothing, and so do items of fewer than five words. Repeated rows are reported each.
+    match nothing. Items of fewer than five words are found where all their words stand in a row.
+    Repeated rows are reported each.
     """
     docs = docs.select("doc_id", "text")
 

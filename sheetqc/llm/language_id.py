@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from sheetqc.llm.labels import in_fold
 from sheetqc.llm.words import hash_words, lower_bytes, spans, text_buffers
+from sheetqc.session import broadcast_if_small
 
 UNDETERMINED = "und"
 LEAST_SCORE = 1 / 3  # below it no language stands out
@@ -27,8 +28,8 @@ PADDING = 4  # stretches are filled with spaces to a multiple of this length
 HIDDEN = 8
 TOGETHER = 2048  # stretches that go through the network at once
 CACHED_WORDS = 1_000_000
-LANGUAGES = 200  # the most frequent ones are learned
 EXCERPTS, EXCERPT = 600, 2048  # for each language about so many excerpts of so many characters
+ALL_EXCERPTS = 40_000  # about; where there are very many languages, each has fewer
 STEPS, BATCH, RATE = 500, 512, 0.02
 HELD_OUT = (3, 1)
 SCHEMA = "doc_id long, held_out boolean, lang_pred string, score double"
@@ -174,15 +175,16 @@ class DocumentLabeller:
 
 
 def train_network(docs: DataFrame) -> tuple[list[str], LanguageNetwork | None]:
-    """Languages and network learned from excerpts of documents outside the held-out fold."""
+    """All languages present, and the network, learned from excerpts of documents outside the held-out fold."""
     known = docs.where(F.col("lang").isNotNull() & (F.length("text") > 0) & ~in_fold(*HELD_OUT))
-    sizes = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()
+    sizes = known.groupBy("lang").count().collect()
     if not sizes:
         return [], None
-    shares = docs.sparkSession.createDataFrame([(r["lang"], min(1.0, EXCERPTS / r["count"])) for r in sizes], "lang string, share double")
+    each = max(5, min(EXCERPTS, ALL_EXCERPTS // len(sizes)))
+    shares = docs.sparkSession.createDataFrame([(r["lang"], min(1.0, each / r["count"])) for r in sizes], "lang string, share double")
     drawn = F.pmod(F.xxhash64("doc_id", "lang"), F.lit(1 << 30)) < F.col("share") * (1 << 30)
     excerpt = F.expr(f"substr(text, 1 + pmod(xxhash64(doc_id), greatest(length(text) - {EXCERPT}, 1)), {EXCERPT})")
-    rows = sorted(map(tuple, known.join(F.broadcast(shares), "lang").where(drawn).select("lang", excerpt).collect()))
+    rows = sorted(map(tuple, known.join(broadcast_if_small(shares), "lang").where(drawn).select("lang", excerpt).collect()))
     languages = sorted({lang for lang, _ in rows})
     if not languages:
         return [], None

@@ -12,9 +12,9 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from sheetqc.llm.context_mixing import SHORT, ContextMixer, add_counts, all_counts, learn, runs_of, short_counts, shortened
+from sheetqc.llm.context_mixing import SHORT, ContextMixer, OnlineWeights, add_counts, all_counts, by_context, runs_of, short_counts, shortened
 from sheetqc.llm.decontamination import contaminated_documents, drop_contaminated
-from sheetqc.llm.language_id import identify_languages, keep_identified
+from sheetqc.llm.language_id import identify_languages, keep_identified, train_network
 from sheetqc.llm.lm_score import score_documents
 from sheetqc.llm.minhash import drop_near_duplicates, near_duplicates
 from sheetqc.llm.packing import TOKENIZER_FILE, pack_documents
@@ -73,6 +73,38 @@ def test_benchmark_items_are_found_whole_and_edited(spark):
     assert contaminated_documents(docs, items.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_are_found_as_they_are(spark):
+    docs = frame(spark, [(1, "One two\nTHREE one two three"), (2, "one two four three"), (3, "one two"), (4, None), (5, f"{prose(6, 400)} one two three {prose(7, 9)}")])
+    items = spark.createDataFrame([(7, "one two three"), (8, "one TWO three"), (9, "four")], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"], r["similarity"], r["first_word"], r["n_words"]) for r in contaminated_documents(docs, items).collect()}
+    assert found == {(1, 7, 1.0, 0, 3), (1, 8, 1.0, 0, 3), (2, 9, 1.0, 2, 1), (5, 7, 1.0, 400, 3), (5, 8, 1.0, 400, 3)}
+
+
+def test_windows_equal_brute_force(spark):
+    rng = random.Random(12)
+    items = [(i, prose(100 + i, rng.randint(5, 60))) for i in range(12)]
+    texts = []
+    for i in range(60):
+        own = items[i % 12][1].split()
+        for _ in range(rng.choice([0, 0, 1, 2, 5])):
+            own[rng.randrange(len(own))] = "edited"
+        texts.append((i, f"{prose(500 + i, rng.randint(0, 80))} {' '.join(own)} {prose(900 + i, rng.randint(0, 80))}"))
+    found = {(r["doc_id"], r["item_id"]) for r in contaminated_documents(frame(spark, texts), spark.createDataFrame(items, "item_id long, text string")).collect()}
+
+    def bag_of(some):
+        return Counter(tuple(some[k : k + 5]) for k in range(len(some) - 4))
+
+    expected = set()
+    for doc_id, text in texts:
+        own = words(text)
+        for item_id, item in items:
+            wanted, size = bag_of(words(item)), len(words(item))
+            windows = (bag_of(own[k : k + size]) for k in range(len(own) - size + 1))
+            if any(sum((w & wanted).values()) >= 0.75 * sum((w | wanted).values()) for w in windows):
+                expected.add((doc_id, item_id))
+    assert found <= expected and len(found) >= 0.95 * len(expected) > 0
+
+
 def test_packed_pieces_cover_every_token_once(spark, odd_texts):
     texts = [(i, t) for i, t in odd_texts if i not in (11, None)] + [(20 + i, prose(i, 150 * i)) for i in range(1, 12)]
     rows = pack_documents(frame(spark, texts).repartition(3), TOKENIZER).collect()
@@ -137,7 +169,14 @@ def test_contexts_are_counted_apart_and_priced_as_a_distribution():
     every, counts = add_counts(every, np.concatenate([counts, np.zeros(256, np.int64)]))
     short = short_counts(*add_counts(shortened(every, SHORT), counts))
     tables = all_counts(every, counts, short)
-    prices = ContextMixer(*learn(every, counts, tables)).log10_probability(every, tables)
+    reader = OnlineWeights()
+    reader.read(every, counts, tables)
+    mixer = ContextMixer(*reader.found())
+    prices = mixer.log10_probability(every, tables)
+    # Priced slice by slice, the same runs cost the same.
+    slices = list(by_context(every, 500))
+    apart = [mixer.log10_probability(every[own], all_counts(every[own], counts[own], short)) for own in slices]
+    assert len(slices) > 3 and np.allclose(np.concatenate(apart), prices)
     assert (10 ** prices[every >> np.uint64(8) == context >> np.uint64(8)]).sum() == pytest.approx(1, abs=1e-3)
 
 
@@ -155,6 +194,12 @@ def test_classifiers_on_held_out_documents(spark):
     assert drop_toxic(docs, labels).columns == docs.columns
 
 
+def test_every_language_is_learned(spark):
+    rows = [(i, f"{chr(0x4E00 + i % 201)} text", f"l{i % 201}", 0.5, 7, "x") for i in range(201 * 6)]
+    languages, network = train_network(spark.createDataFrame(rows, SCHEMA))
+    assert set(languages) == {lang for i, _, lang, *_ in rows if zlib.crc32(str(i).encode()) % 3 != 1} and len(network.bias) == len(languages) >= 200
+
+
 def test_languages_of_held_out_documents(spark):
     kinds = {"aa": ["kra", "plo", "stri", "vek"], "bb": ["ñao", "éui", "aió", "oue"]}
     rows = [(i, " ".join("".join(random.Random(i * 99 + k).choices(kinds[lang], k=3)) for k in range(30)), lang, 0.5, 7, "x") for i, lang in enumerate(["aa", "bb"] * 60)]
