@@ -21,12 +21,14 @@ ORDERS = (1, 2, 3, 4, 6)
 SHORT = 2  # contexts up to this length are so few that every task gets them all
 LONGEST = ORDERS[-1]
 END = 255  # in no UTF-8 text; also stands before its first byte
-PIECE = 1 << 22
+PIECE = 1 << 20
+PART_RUNS = 1 << 17  # runs whose contexts are counted at once, about
 PRIOR = 0.05  # count added to both bits of every context
 GATES, STEPS = 64, 33
-ROUNDS, FIRST_WEIGHT, HOLD = 6, 0.3, 10.0  # HOLD keeps weights near the first where little is known
+FIRST_WEIGHT, HOLD = 0.3, 10.0  # HOLD keeps weights near the first where little is known
 TOGETHER = 1 << 15  # runs that are mixed at once
-TABLE_BITS = 23
+STEP_RUNS = 1 << 12  # runs that are read between two moves of the weights
+TABLE_BITS = 22
 Counts = dict[int, tuple[np.ndarray, np.ndarray]]
 
 
@@ -72,7 +74,7 @@ def parts_of(runs: np.ndarray, parts: int) -> np.ndarray:
 def path_counts(runs: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """For each of the distinct, ordered ``runs`` how often its context was followed by a byte that
     begins with the same 0 to 8 bits (rows)."""
-    out = np.empty((9, len(runs)))
+    out = np.empty((9, len(runs)), np.float32)
     for bits in range(9):
         same = runs >> np.uint64(8 - bits)
         first = np.flatnonzero(np.append(True, same[1:] != same[:-1])[: len(same)])
@@ -89,6 +91,17 @@ def short_counts(runs: np.ndarray, counts: np.ndarray) -> Counts:
     return tables
 
 
+def by_context(runs: np.ndarray, most: int = PART_RUNS) -> Iterator[slice]:
+    """Slices of about ``most`` of a part's ordered runs that never divide those with the same last three bytes before."""
+    context = runs >> np.uint64(8 * (LONGEST - SHORT))
+    start = 0
+    while start < len(runs):
+        stop = start + most
+        stop = len(runs) if stop >= len(runs) else int(np.searchsorted(context, context[stop - 1], side="right"))
+        yield slice(start, stop)
+        start = stop
+
+
 def all_counts(runs: np.ndarray, counts: np.ndarray, short: Counts) -> Counts:
     """Tables of all contexts of a part's distinct, ordered runs."""
     tables = dict(short)
@@ -122,39 +135,49 @@ def steps_of(odds: np.ndarray) -> np.ndarray:
     return np.clip(np.rint(odds * 2), -(STEPS // 2), STEPS // 2).astype(np.int64) + STEPS // 2
 
 
-def learn(runs: np.ndarray, counts: np.ndarray, tables: Counts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """What a part's training runs teach: weights (gates, orders) times the bits seen at each gate,
-    these bits, and how often the actual bit stood at each place of the map.
+class OnlineWeights:
+    """Learns the mixing weights while reading training runs, each of them once.
 
-    Every occurrence is predicted from the others, and counts. Weights are fitted to ``TOGETHER``
-    runs at a time, drawn from the whole part, and added up.
+    Runs come in groups of about ``STEP_RUNS``. A group is first predicted with the weights so far, which
+    tells the map how such predictions turn out, and then moves the weights. Steps get smaller with all that
+    a gate has seen, in the directions in which it has seen it.
     """
-    runs, counts = runs[counts > 0], counts[counts > 0]
-    weights, bits, hits = np.zeros((GATES, len(ORDERS))), np.zeros(GATES), np.zeros((GATES, STEPS))
-    groups = -(-len(runs) // TOGETHER)
-    for group in range(groups):
-        paths = context_counts(runs[group::groups], tables) - 1
-        inputs, gates = zip(*(evidence(paths, bit) for bit in range(8)))
-        gate = np.concatenate(gates)
-        order = np.argsort(gate.astype(np.uint8), kind="stable")
-        x, n = np.concatenate(inputs, axis=1).T[order], np.tile(counts[group::groups].astype(float), 8)[order]
-        bounds = np.searchsorted(gate[order], np.arange(GATES + 1))
-        for g in np.flatnonzero(np.diff(bounds)):
-            own, weight = x[bounds[g] : bounds[g + 1]], n[bounds[g] : bounds[g + 1]]
-            w = np.full(len(ORDERS), FIRST_WEIGHT)
-            for _ in range(ROUNDS):
-                p = squash(own @ w)
-                slope = (weight * (1 - p)) @ own - HOLD * (w - FIRST_WEIGHT)
-                bend = (own.T * (weight * p * (1 - p))) @ own + HOLD * np.eye(len(ORDERS))
-                w = w + np.clip(np.linalg.solve(bend, slope), -0.5, 0.5)
-            weights[g] += w * weight.sum()
-            bits[g] += weight.sum()
-            hits[g] += np.bincount(steps_of(own @ w), weight, STEPS)
-    return weights, bits, hits
+
+    def __init__(self):
+        self.weights = np.full((GATES, len(ORDERS)), FIRST_WEIGHT)
+        self.seen = np.tile(HOLD * np.eye(len(ORDERS)), (GATES, 1, 1))
+        self.bits, self.hits = np.zeros(GATES), np.zeros((GATES, STEPS))
+
+    def read(self, runs: np.ndarray, counts: np.ndarray, tables: Counts) -> None:
+        """Learn from the distinct runs with ``counts`` above zero. Every occurrence is predicted from the others, and counts."""
+        runs, counts = runs[counts > 0], counts[counts > 0]
+        groups = -(-len(runs) // STEP_RUNS)
+        for group in range(groups):
+            paths = context_counts(runs[group::groups], tables) - 1
+            inputs, gates = zip(*(evidence(paths, bit) for bit in range(8)))
+            gate = np.concatenate(gates)
+            order = np.argsort(gate.astype(np.uint8), kind="stable")
+            x, n = np.concatenate(inputs, axis=1).T[order].astype(float), np.tile(counts[group::groups].astype(float), 8)[order]
+            bounds = np.searchsorted(gate[order], np.arange(GATES + 1))
+            for g in np.flatnonzero(np.diff(bounds)):
+                self._move(g, x[bounds[g] : bounds[g + 1]], n[bounds[g] : bounds[g + 1]])
+
+    def _move(self, gate: int, odds: np.ndarray, n: np.ndarray) -> None:
+        mixed = odds @ self.weights[gate]
+        p = squash(mixed)
+        self.hits[gate] += np.bincount(steps_of(mixed), n, STEPS)
+        self.bits[gate] += n.sum()
+        self.seen[gate] += (odds.T * (n * p * (1 - p))) @ odds
+        self.weights[gate] += np.clip(np.linalg.solve(self.seen[gate], (n * (1 - p)) @ odds), -0.5, 0.5)
+
+    def found(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Weights (gates, orders) times the bits seen at each gate, these bits, and how often the actual
+        bit stood at each place of the map."""
+        return self.weights * self.bits[:, None], self.bits, self.hits
 
 
 class ContextMixer:
-    """Prices runs; made of the sums of what ``learn`` found in all parts."""
+    """Prices runs with what ``OnlineWeights`` found."""
 
     def __init__(self, weights: np.ndarray, bits: np.ndarray, hits: np.ndarray):
         self.weights = np.where(bits[:, None] > 0, weights / np.maximum(bits, 1)[:, None], FIRST_WEIGHT)

@@ -2,8 +2,8 @@
 
 The model (``context_mixing``) reads whole texts, so a word's probability depends on what stands
 before it. Texts are dealt out in chunks. Each chunk sends its distinct runs of bytes, with their counts,
-to the parts that hold all runs of the same contexts; the parts learn the mixing weights, price the
-runs and send the prices back. Counts come from all training documents, and no table of them has
+to the parts that hold all runs of the same contexts. A part learns its mixing weights as it reads, prices its
+runs and sends the prices back. Counts come from all training documents, and no table of them has
 to fit into one task.
 
 The base score prices words by their counts alone. Words so frequent that few can exist are
@@ -25,9 +25,10 @@ from sheetqc.llm.tables import settled
 from sheetqc.llm.words import hash_words, text_buffers
 
 HELD_OUT = (10, 0)
-CHUNK_BYTES = 12 << 20  # of text, about
+CHUNK_BYTES = 8 << 20  # of text, about
 FREQUENT = 1 << 19  # a word with this share of all tokens or more is frequent, so there are no more of them
 BUFFERED_WORDS = 1_000_000
+SLICE_BYTES, BUFFERED_RUNS = 1 << 20, 1 << 20  # of text read at once, and runs held apart
 UNSEEN = 0.1  # count added to every token in the base score
 
 
@@ -59,30 +60,33 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _chunk_runs(texts: pa.ChunkedArray, held: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct runs of some texts in order, and how often each occurs in training."""
     runs, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    for row, end, data, offsets in text_buffers(texts):
+    for row, end, data, offsets in text_buffers(texts, SLICE_BYTES):
         out = np.repeat(held[row:end], np.diff(offsets) + 1)
         for own, done in cm.runs_of(data, offsets):
             kept = ~out[done : done + len(own)]
             for some, weight in ((own[kept], 1), (own[~kept], 0)):
                 distinct, n = np.unique(some, return_counts=True)
                 runs.append(distinct)
-                counts.append(n * weight)
+                counts.append((n * weight).astype(np.int64))
+            if sum(map(len, runs[1:])) > BUFFERED_RUNS:  # what comes again is added up early, so that little is held
+                merged = cm.add_counts(np.concatenate(runs), np.concatenate(counts))
+                runs, counts = [merged[0]], [merged[1]]
     return cm.add_counts(np.concatenate(runs), np.concatenate(counts))
 
 
-def _part_runs(pieces: list[dict]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-    """The runs that each chunk sent to a part; all distinct ones in order, and their counts."""
-    sent = [np.cumsum(cm.from_planes(p["runs"], np.uint64), dtype=np.uint64) for p in pieces]
-    return sent, *cm.add_counts(np.concatenate(sent), np.concatenate([cm.from_planes(p["counts"], np.uint32) for p in pieces]).astype(np.int64))
+def _piece(runs: pa.Scalar, counts: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
+    """The runs that a chunk sent to a part, in order, and their counts."""
+    return np.cumsum(cm.from_planes(runs.as_py(), np.uint64), dtype=np.uint64), cm.from_planes(counts.as_py(), np.uint32).astype(np.int64)
 
 
 def _short_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(run, n) of the runs with short contexts."""
+    """(run, n) of the runs with short contexts, added up for each batch of pieces."""
     for batch in batches:
-        for pieces in batch.column(0):
-            _, runs, counts = _part_runs(pieces.as_py())
-            runs, counts = cm.add_counts(cm.shortened(runs, cm.SHORT), counts)
-            yield pa.RecordBatch.from_arrays([pa.array(runs.view(np.int64)), pa.array(counts)], ["run", "n"])
+        found = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        for piece in zip(*batch.columns):
+            runs, counts = _piece(*piece)
+            found = cm.add_counts(*(np.concatenate(x) for x in zip(found, cm.add_counts(cm.shortened(runs, cm.SHORT), counts))))
+        yield pa.RecordBatch.from_arrays([pa.array(found[0].view(np.int64)), pa.array(found[1])], ["run", "n"])
 
 
 def run_prices(docs: DataFrame, chunks: int) -> DataFrame:
@@ -103,34 +107,23 @@ def run_prices(docs: DataFrame, chunks: int) -> DataFrame:
             "counts": pa.array([cm.to_planes(counts[own[i]].astype(np.uint32)) for i in filled], pa.binary())})
 
     sent = docs.groupBy("chunk").applyInArrow(send, "chunk long, part long, runs binary, counts binary")
-    held = settled(sent.groupBy("part").agg(F.collect_list(F.struct("chunk", "runs", "counts")).alias("pieces")), "byte-runs")
-    table = held.select("pieces").mapInArrow(_short_runs, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).toArrow().sort_by("run")
+    held = settled(sent, "byte-runs")
+    table = held.select("runs", "counts").mapInArrow(_short_runs, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).toArrow().sort_by("run")
     short = cm.short_counts(table["run"].to_numpy().view(np.uint64), table["n"].to_numpy())
 
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, bits, hits = np.zeros((cm.GATES, len(cm.ORDERS))), np.zeros(cm.GATES), np.zeros((cm.GATES, cm.STEPS))
-        for batch in batches:
-            for pieces in batch.column(0):
-                _, runs, counts = _part_runs(pieces.as_py())
-                w, b, h = cm.learn(runs, counts, cm.all_counts(runs, counts, short))
-                weights, bits, hits = weights + w, bits + b, hits + h
-        yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()]) for x in (weights, bits, hits)], ["weights", "bits", "hits"])
+    def price(table: pa.Table) -> pa.Table:
+        pieces = [_piece(*piece) for piece in zip(table["runs"], table["counts"])]
+        runs, counts = cm.add_counts(*(np.concatenate(x) for x in zip(*pieces)))
+        reader, prices = cm.OnlineWeights(), []
+        for own in cm.by_context(runs):
+            reader.read(runs[own], counts[own], cm.all_counts(runs[own], counts[own], short))
+        mixer = cm.ContextMixer(*reader.found())
+        for own in cm.by_context(runs):
+            prices.append(mixer.log10_probability(runs[own], cm.all_counts(runs[own], counts[own], short)))
+        prices = np.concatenate(prices)
+        return pa.table({"chunk": table["chunk"], "part": table["part"], "prices": pa.array([cm.to_planes(prices[np.searchsorted(runs, own)]) for own, _ in pieces], pa.binary())})
 
-    found = held.select("pieces").mapInArrow(learn, "weights binary, bits binary, hits binary").collect()
-    shapes = (cm.GATES, len(cm.ORDERS)), (cm.GATES,), (cm.GATES, cm.STEPS)
-    mixer = cm.ContextMixer(*(sum((np.frombuffer(r[i]).reshape(shape) for r in found), np.zeros(shape)) for i, shape in enumerate(shapes)))
-
-    def price(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part, pieces in zip(batch.column(0).to_pylist(), batch.column(1)):
-                pieces = pieces.as_py()
-                sent, runs, counts = _part_runs(pieces)
-                prices = mixer.log10_probability(runs, cm.all_counts(runs, counts, short))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([p["chunk"] for p in pieces], pa.int64()), pa.array([part] * len(pieces), pa.int64()),
-                     pa.array([cm.to_planes(prices[np.searchsorted(runs, own)]) for own in sent], pa.binary())], ["chunk", "part", "prices"])
-
-    return held.select("part", "pieces").mapInArrow(price, "chunk long, part long, prices binary")
+    return held.groupBy("part").applyInArrow(price, "chunk long, part long, prices binary")
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -163,7 +156,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
         own = np.empty(len(runs), np.float32)
         own[order] = np.concatenate([cm.from_planes(p.as_py(), np.float32) for p in prices.sort_by("part")["prices"]])
         price, out, first = cm.PriceList(runs, own), [], table["chunk"][0].as_py() << 40
-        for row, end, data, offsets in text_buffers(table["text"]):
+        for row, end, data, offsets in text_buffers(table["text"], SLICE_BYTES):
             costs = np.concatenate([price(some) for some, _ in cm.runs_of(data, offsets)])
             cost = np.add.reduceat(costs, offsets[:-1] + np.arange(end - row), dtype=float)
             found = hash_words(data, offsets)
