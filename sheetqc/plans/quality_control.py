@@ -42,11 +42,11 @@ ANNOTATED_COLUMNS = VIOLATION_COLUMNS + ["file_path", "data_type", "nullable"]
 def check_threshold(threshold: str) -> str:
     """Accept only a real calendar date written YYYY-MM-DD."""
     if not isinstance(threshold, str) or not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", threshold):
-        raise ValueError(f"threshold {threshold!r} is not a valid date (expected format: YYYY-MM-DD)")
+        raise ValueError(f"the cut-off must be a calendar date like 2024-01-31, not {threshold!r}")
     try:
         datetime.date.fromisoformat(threshold)
     except ValueError as e:
-        raise ValueError(f"threshold {threshold!r} is not a valid date (expected format: YYYY-MM-DD)") from e
+        raise ValueError(f"the cut-off must be a calendar date like 2024-01-31, not {threshold!r}") from e
     return threshold
 
 
@@ -102,8 +102,8 @@ def measured_flags(filtered: Mapping[str, DataFrame]) -> DataFrame:
 
 def run_filter(ws: Workspace, threshold: str | DataFrame, out_dir: str, habitat: str = "all") -> dict[str, DataFrame]:
     """Write the filtered sheets under ``out_dir`` and return them as read back."""
-    filtered = filter_sheets(ws.select(habitat=habitat), threshold)
-    return read_sheets(ws.spark, write_sheets(filtered, out_dir))
+    sheets = ws.select(habitat=habitat)
+    return read_sheets(ws.spark, write_sheets(filter_sheets(sheets, threshold), out_dir, sources=sheets))
 
 
 def run_validate(ws: Workspace, filtered: Mapping[str, DataFrame], out_dir: str, habitat: str = "all",
