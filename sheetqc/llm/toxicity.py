@@ -19,9 +19,9 @@ from sheetqc.llm.words import Words, hash_words, mix, text_buffers
 SLOTS = 1 << 20
 GAPS = (1, 2, 3)  # distance of the two words of a pair
 TRAINING_ROWS = 10_000
-PASSES = 5
+PASSES = 2
 LEAST_TEXTS = 3  # a feature of fewer training texts would end below L1
-ALPHA, BETA, L1, L2 = 4.0, 1.0, 3.0, 1.0
+ALPHA, BETA, L1, L2 = 16.0, 1.0, 6.0, 1.0  # with PASSES, the best in cross-validation on training rows
 HELD_OUT = (5, 0)
 SCHEMA = "doc_id long, held_out boolean, score double, predicted int"
 
