@@ -22,9 +22,9 @@ from sheetqc.operators.relations import attach_context, site_context
 from sheetqc.operators.rules import CONTEXT_DEPTH, CONTEXT_SITE_ID, Sheet
 from sheetqc.operators.schema import ColumnSpec, schema_findings
 from sheetqc.functions.columns import qcol
-from sheetqc.functions.text import sql_name, sql_string
-from sheetqc.operators.violations import Finding, evaluate, union_all
-from sheetqc.sources.tables import SHEETS, sheet_columns
+from sheetqc.functions.text import normalized, sql_name, sql_string
+from sheetqc.operators.violations import Finding, empty_violations, evaluate, union_all
+from sheetqc.sources.tables import SHEETS, alias as alias_of, sheet_columns
 
 # Observatory columns that give a site its context, per habitat.
 SITE_ID_COLUMN = {"water": "wa_id", "sediment": "so_id"}
@@ -42,12 +42,25 @@ class Lookup:
     message: Callable[[Column, Column], Column]
 
 
+@dataclass(frozen=True)
+class Reference:
+    """A value that must also stand in a column of another tab of the same habitat (exact text)."""
+
+    column: str
+    other_tab: str
+    other_column: str
+    diagnosis: str
+    message: str
+
+
 @dataclass(frozen=True)
 class Rule:
     """A named rule for one tab of some habitats.
 
     ``local`` builds row findings from the sheet (and its site context when
-    ``needs_context``); ``lookup`` compares a label with an authority.
+    ``needs_context``); ``lookup`` compares a label with an authority;
+    ``reference`` looks a value up in another sheet. Only ``local`` findings
+    can propose repairs.
     """
 
     name: str
@@ -56,6 +69,7 @@ class Rule:
     local: Callable[[Sheet, str], list[Finding]] | None = None
     lookup: Lookup | None = None
     needs_context: bool = False
+    reference: Reference | None = None
 
 
 def context_columns(habitat: str) -> dict[str, str]:
@@ -192,6 +206,21 @@ def lookup_findings(pairs: DataFrame, authority: str, labels: DataFrame, rules:
     )
 
 
+def reference_findings(alias: str, raw: DataFrame, other: DataFrame, ref: Reference, seq: int) -> DataFrame:
+    """Findings for the present cells of ``ref.column`` whose text no row of ``other`` has.
+
+    A sheet without the column has no such cells; without ``ref.other_column`` every present cell is found.
+    """
+    if ref.column not in raw.columns:
+        return empty_violations(raw.sparkSession)
+    cells = raw.select(normalized(ref.column).alias("value"), F.col("_row").cast("long").alias("row"), "_site").where("value IS NOT NULL")
+    if ref.other_column in other.columns:
+        cells = cells.join(other.select(normalized(ref.other_column).alias("value")).distinct(), "value", "left_anti")
+    return cells.select(
+        F.lit(ref.diagnosis).alias("diagnosis"), F.lit(alias).alias("table"), F.lit(ref.column).alias("column"), "row", "value",
+        F.lit(ref.message).alias("extended_diagnosis"), F.lit(None).cast("string").alias("repair"), "_site", F.lit(seq).alias("rule_seq"))
+
+
 def validate(
     sheets: Mapping[str, DataFrame],
     rules: list[Rule] | None = None,
@@ -216,6 +245,12 @@ def validate(
         findings, need_context = local_findings(alias, raw, rules, specs, types, required)
         for authority, pairs in wanted_lookups(alias, raw, rules).items():
             lookups.setdefault(authority, []).append(key_label_pairs(raw, alias, pairs))
+        for seq, rule in enumerate(rules, start=1):
+            if rule.reference and rule.tab == info.tab and info.habitat in rule.habitats:
+                other = alias_of(info.habitat, rule.reference.other_tab)
+                if other not in sheets:
+                    raise ValueError(f"the rule {rule.name!r} on {alias} needs the sheet {other}")
+                frames.append(reference_findings(alias, raw, sheets[other], rule.reference, seq))
         if not findings:
             continue
         base = clean(columns_read(raw, findings))

@@ -7,6 +7,8 @@ empty rows before checking.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ from sheetqc.operators.report import violation_report as report
 from sheetqc.operators.schema import catalogue_type_errors as type_errors
 from sheetqc.operators.schema import schema_coverage as coverage
 from sheetqc.operators.typing_errors import suggest_parents
-from sheetqc.operators.validate import validate
+from sheetqc.operators.validate import Rule, validate
 from sheetqc.operators.violations import VIOLATION_COLUMNS, public, union_all
 from sheetqc.plans.rulepack import DEFAULT_ID_PREFIX, PERSON_PAIRS, logsheet_rules as rule_pack, select_rules
 from sheetqc.plans.workspace import Workspace, open_workspace
@@ -50,10 +52,10 @@ def schema_violations(ws: Workspace, types: tuple[str, ...] | None, required: bo
 
 
 def all_violations(ws: Workspace, sheets: dict[str, DataFrame] | None = None, habitat: str = "all",
-                   id_prefix: str = DEFAULT_ID_PREFIX) -> DataFrame:
-    """Schema checks and the rule pack over ``sheets`` (default: the raw sheets)."""
+                   id_prefix: str = DEFAULT_ID_PREFIX, more_rules: Sequence[Rule] = ()) -> DataFrame:
+    """Schema checks, the rule pack and ``more_rules`` over ``sheets`` (default: the raw sheets)."""
     sheets = ws.sheets if sheets is None else sheets
-    return validate(sheets, rule_pack(habitat, id_prefix), ws.specs, ws.contexts(sheets), ws.authorities)
+    return validate(sheets, [*rule_pack(habitat, id_prefix), *more_rules], ws.specs, ws.contexts(sheets), ws.authorities)
 
 
 def _rules_job(names: set[str], tabs: tuple[str, ...], local_only=False, lookup_only=False):

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ from sheetqc.operators.repairs import apply_repairs as repair, changed_cells
 from sheetqc.operators.report import annotate_violations as annotate
 from sheetqc.operators.report import violation_report as report
 from sheetqc.operators.resubmissions import repeated_ids
-from sheetqc.operators.validate import changed_cells_in_place, repair_in_place
+from sheetqc.operators.validate import Rule, changed_cells_in_place, repair_in_place
 from sheetqc.operators.violations import VIOLATION_COLUMNS, union_all
 from sheetqc.plans.checks import all_violations
 from sheetqc.plans.rulepack import DEFAULT_ID_PREFIX, logsheet_rules as rule_pack
@@ -107,10 +107,10 @@ def run_filter(ws: Workspace, threshold: str | DataFrame, out_dir: str, habitat:
 
 
 def run_validate(ws: Workspace, filtered: Mapping[str, DataFrame], out_dir: str, habitat: str = "all",
-                 id_prefix: str = DEFAULT_ID_PREFIX) -> DataFrame:
+                 id_prefix: str = DEFAULT_ID_PREFIX, more_rules: Sequence[Rule] = ()) -> DataFrame:
     """Write the annotated violations table (partitioned by table) and return it as read back."""
     sheets = {a: df.drop(BLANKED) if BLANKED in df.columns else df for a, df in filtered.items()}
-    v = annotate(all_violations(ws, sheets, habitat, id_prefix), ws.resolved)
+    v = annotate(all_violations(ws, sheets, habitat, id_prefix, more_rules), ws.resolved)
     write_table(v, out_dir, ["table"])
     return ws.spark.read.parquet(out_dir)
 
@@ -123,30 +123,34 @@ def run_repair(filtered: Mapping[str, DataFrame], violations: DataFrame, out_dir
 
 
 def run_repair_in_place(ws: Workspace, filtered: Mapping[str, DataFrame], out_dir: str,
-                        habitat: str = "all", id_prefix: str = DEFAULT_ID_PREFIX) -> dict[str, str]:
+                        habitat: str = "all", id_prefix: str = DEFAULT_ID_PREFIX,
+                        more_rules: Sequence[Rule] = ()) -> dict[str, str]:
     """Write repaired sheets with each row's repairs chosen while the row is checked (no join)."""
     sheets = {a: df.drop(BLANKED) if BLANKED in df.columns else df for a, df in filtered.items()}
-    rules = rule_pack(habitat, id_prefix)
+    rules = [*rule_pack(habitat, id_prefix), *more_rules]
     contexts = ws.contexts(sheets)
     repaired = {a: repair_in_place(a, df, rules, ws.specs, contexts) for a, df in sheets.items()}
     return write_sheets(repaired, out_dir)
 
 
 def run_quality_control(ws: Workspace, out_dir: str, threshold: str | DataFrame = DEFAULT_THRESHOLD,
-                        habitat: str = "all", id_prefix: str = DEFAULT_ID_PREFIX) -> DataFrame:
+                        habitat: str = "all", id_prefix: str = DEFAULT_ID_PREFIX,
+                        more_rules: Sequence[Rule] = ()) -> DataFrame:
     """The whole job; writes filtered/, violations/, report/ and transformed/ under ``out_dir``.
 
     ``threshold`` is one date or a per-site table (see :func:`filter_sheets`);
-    ``id_prefix`` is the network prefix of sample ids. Returns the report rows.
+    ``id_prefix`` is the network prefix of sample ids. ``more_rules`` run after
+    the shipped ones, so their repairs win; the shipped rules' findings stay as
+    they are. Returns the report rows.
     """
     if isinstance(threshold, str):
         check_threshold(threshold)
     habitats_for(habitat)
     filtered = run_filter(ws, threshold, f"{out_dir}/filtered", habitat)
-    violations = run_validate(ws, filtered, f"{out_dir}/violations", habitat, id_prefix)
+    violations = run_validate(ws, filtered, f"{out_dir}/violations", habitat, id_prefix, more_rules)
     rep = report(violations)
     write_csv(rep, f"{out_dir}/report")
-    run_repair_in_place(ws, filtered, f"{out_dir}/transformed", habitat, id_prefix)
+    run_repair_in_place(ws, filtered, f"{out_dir}/transformed", habitat, id_prefix, more_rules)
     return rep
 
 
