@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sheetqc.functions.text import blank_if_null, normalized
+from sheetqc.functions.text import blank_if_null, normalized, sql_name
 from sheetqc.operators.cleaning import mask_rows
 from sheetqc.session import broadcast_if_small
 
-# Parts over which the rows without a key are spread when they meet their parents.
-EMPTY_KEY_PARTS = 256
+# A key on more than one in so many rows is dealt out over as many parts where it meets its parents.
+HOT_KEY_PARTS = 256
+# Keys that the sketch of frequent keys follows; it misses none that is on more than one in 1,000 rows.
+TRACKED_KEYS = 1 << 13
 
 
 def parent_keys(parent: DataFrame, key: str) -> DataFrame:
@@ -18,17 +20,30 @@ def parent_keys(parent: DataFrame, key: str) -> DataFrame:
     return parent.select(blank_if_null(F.col(key)).alias("_key")).distinct()
 
 
+def hot_keys(rows: DataFrame, key: str) -> list[str]:
+    """The keys that more than one in ``HOT_KEY_PARTS`` rows have, so fewer than ``HOT_KEY_PARTS`` keys.
+
+    Keys with fewer rows than there are parts are left out. Each task sketches the keys that it reads, and the sketches are merged: one pass over one column.
+    The sketch may count a key a little too high, so a few keys just below the bound can be among them.
+    """
+    found = rows.selectExpr("count(*) AS n", f"approx_top_k({sql_name(key)}, {HOT_KEY_PARTS}, {TRACKED_KEYS}) AS top").first()
+    return [t["item"] for t in found["top"] or [] if t["count"] > max(HOT_KEY_PARTS, found["n"] / HOT_KEY_PARTS)]
+
+
 def orphan_flags(child: DataFrame, parent: DataFrame, key: str, flag_name: str = "orphan") -> DataFrame:
     """``child`` plus a flag telling whether its raw key is absent from ``parent``.
 
-    Keys compare as exact raw text (no trimming, case-sensitive). Rows without
-    a key all have the key '' and may be many, so that key is dealt out over
-    ``EMPTY_KEY_PARTS`` parts, in each of which the parent side repeats it.
+    Keys compare as exact raw text (no trimming, case-sensitive); a row without a key has the key ''.
+    Keys on very many rows, such as '', are dealt out over ``HOT_KEY_PARTS`` parts, in each of which the
+    parent side repeats them, so that no task gets all rows of a key.
     """
-    part = F.when(F.col("_key") == "", F.pmod(F.xxhash64("_row"), F.lit(EMPTY_KEY_PARTS))).otherwise(F.lit(0).cast("long"))
-    parts = F.expr(f"if(_key = '', sequence(0L, {EMPTY_KEY_PARTS - 1}L), array(0L))")
+    keyed = child.withColumn("_key", blank_if_null(F.col(key)))
+    hot = F.col("_key").isin(hot_keys(keyed.select("_key"), "_key"))
+    one = F.lit(0).cast("long")
+    part = F.when(hot, F.pmod(F.xxhash64("_row"), F.lit(HOT_KEY_PARTS))).otherwise(one)
+    parts = F.when(hot, F.sequence(one, F.lit(HOT_KEY_PARTS - 1).cast("long"))).otherwise(F.array(one))
     keys = parent_keys(parent, key).select("_key", F.explode(parts).alias("_part"), F.lit(True).alias("_matched"))
-    joined = child.withColumn("_key", blank_if_null(F.col(key))).withColumn("_part", part).join(keys, ["_key", "_part"], "left")
+    joined = keyed.withColumn("_part", part).join(keys, ["_key", "_part"], "left")
     return joined.withColumn(flag_name, F.col("_matched").isNull()).drop("_key", "_part", "_matched")
 
 

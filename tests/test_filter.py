@@ -1,9 +1,10 @@
+import pytest
+from pyspark.sql import functions as F
+
 from sheetqc.operators.cleaning import clean, mask_from_date
-from sheetqc.operators.relations import mask_orphans
+from sheetqc.operators.relations import hot_keys, mask_orphans, orphan_flags
 from sheetqc.plans.quality_control import check_threshold, filter_sheets
 
-import pytest
-
 from .helpers import sheet
 
 
@@ -40,3 +41,23 @@ def test_threshold_must_be_a_date():
     for bad in ("2024-1-1", "2024-02-30", "01/01/2024", "", None):
         with pytest.raises(ValueError):
             check_threshold(bad)
+
+
+def test_rows_of_one_key_spread_over_the_tasks(spark):
+    rows = spark.range(40_000).selectExpr("id AS _row", "'S1' AS _site", "CASE WHEN id % 2 = 0 THEN 'hot' WHEN id % 5 = 0 THEN null ELSE concat('k', id) END AS k")
+    assert set(hot_keys(rows.selectExpr("coalesce(k, '') AS k"), "k")) == {"hot", ""}
+    assert hot_keys(rows.where("false"), "k") == []
+    parent = spark.range(0, 40_000, 3).selectExpr("CASE WHEN id = 0 THEN 'hot' ELSE concat('k', id) END AS k")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        flagged = orphan_flags(rows, parent, "k").withColumn("task", F.spark_partition_id())
+        got = flagged.groupBy("task").count().collect()
+        wrong = flagged.where("orphan != (k IS NULL OR (k != 'hot' AND _row % 3 != 0))").count()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert wrong == 0 and sum(r["count"] for r in got) == 40_000
+    assert max(r["count"] for r in got) < 1.5 * 40_000 / len(got)
