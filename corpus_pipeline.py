@@ -2,6 +2,11 @@
 
 Documents without a recognisable language go, then toxic ones, near copies and those that hold a
 benchmark item; what is left is packed. Every stage is written before the next one reads it.
+
+All stages but the last return the columns of their documents unchanged, whatever further columns there are.
+Rows without ``doc_id`` and rows that repeat one are judged like any other. Texts that are null, empty or
+without a letter have no language, so the first stage drops them. Empty tables give no windows; without labels
+no document is toxic, and without benchmark items none holds one.
 """
 
 import os
@@ -17,17 +22,17 @@ from sheetqc.llm.toxicity import drop_toxic
 
 
 def language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a known language."""
+    """Documents in a language that the documents with ``lang`` teach; whole texts are read."""
     return keep_identified(docs)
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that are not toxic, by a classifier learned from the labels."""
+    """Documents that are not toxic, by a classifier learned from the labels. A score of exactly 0.5 stays."""
     return drop_toxic(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
+    """One document of each group of near copies: that with the smallest ``doc_id``."""
     return drop_near_duplicates(docs)
 
 
