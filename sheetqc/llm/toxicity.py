@@ -21,7 +21,7 @@ GAPS = (1, 2, 3)  # distance of the two words of a pair
 TRAINING_ROWS = 10_000
 PASSES = 2
 LEAST_TEXTS = 3  # a feature of fewer training texts would end below L1
-ALPHA, BETA, L1, L2 = 16.0, 1.0, 6.0, 1.0  # with PASSES, the best in cross-validation on training rows
+ALPHA, BETA, L1, L2 = 4.0, 1.0, 6.0, 1.0  # with PASSES, the best in cross-validation on training rows
 HELD_OUT = (5, 0)
 SCHEMA = "doc_id long, held_out boolean, score double, predicted int"
 
@@ -62,6 +62,22 @@ class FollowTheLeader:
         self.n[used] = n + gradient**2
 
 
+def balanced_intercept(sums: np.ndarray, toxic: np.ndarray) -> float:
+    """The intercept that fits the texts' weight sums best if both classes count alike.
+
+    Online learning leaves the intercept where the last few texts pushed it; this one depends on all of them.
+    """
+    low, high = -sums.max() - 40, 40 - sums.min()
+    for _ in range(60):
+        middle = (low + high) / 2
+        chances = 1 / (1 + np.exp(-np.clip(sums + middle, -500, 500)))
+        if chances[toxic].mean() + chances[~toxic].mean() > 1:
+            high = middle
+        else:
+            low = middle
+    return (low + high) / 2
+
+
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, end, data, offsets in text_buffers(batch.column(1)):
@@ -87,8 +103,8 @@ def _train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for label, used in zip(labels, sets):
             model.learn(used, label)
     w = model.weights(np.arange(len(slots)))
-    if 0 < sum(labels) < len(labels):  # toxic texts are rare: judge as if they were as common as others
-        w[-1] += np.log(len(labels) / sum(labels) - 1)
+    if 0 < sum(labels) < len(labels):
+        w[-1] = balanced_intercept(np.array([w[used[:-1]].sum() for used in sets]), np.array(labels) == 1)
     yield pa.RecordBatch.from_arrays([pa.array(slots[w != 0]), pa.array(w[w != 0])], ["slot", "weight"])
 
 
