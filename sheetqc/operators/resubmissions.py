@@ -60,10 +60,11 @@ def similar_rows(df: DataFrame, key: str, percent: int = 80) -> DataFrame:
     groups = "transform({0}, (x, i) -> transform(slice({0}, i + 2, size({0})), (y, j) -> transform(slice({0}, i + j + 3, size({0})), z -> xxhash64(x, y, z))))"
     keys = f"CASE WHEN size(_own) < {CELLS_TOGETHER} THEN array(xxhash64(_own)) ELSE flatten(flatten({groups.format('_first')})) END"
     met = rows.withColumn("_first", F.expr(first)).select("_row", "_id", F.explode(F.expr(keys)).alias("_group"))
-    a, b = met.alias("a"), met.alias("b")
+    # Spark takes rows with their groups or cells for much smaller than they are, and would send them to all tasks.
+    a, b = met.alias("a"), met.alias("b").hint("merge")
     pairs = a.join(b, (F.col("a._group") == F.col("b._group")) & (F.col("a._row") < F.col("b._row")) & ~F.col("a._id").eqNullSafe(F.col("b._id")))
     pairs = pairs.select(F.col("a._row").alias("row_a"), F.col("b._row").alias("row_b")).distinct()
-    left, right = (rows.select(F.col("_row").alias(f"row_{x}"), F.col("_cells").alias(f"_{x}")) for x in "ab")
+    left, right = (rows.select(F.col("_row").alias(f"row_{x}"), F.col("_cells").alias(f"_{x}")).hint("merge") for x in "ab")
     shared = F.expr("size(filter(zip_with(_a, _b, (x, y) -> x = y), x -> x))")
     sizes = F.size(F.array_compact("_a")) + F.size(F.array_compact("_b"))
     compared = pairs.join(left, "row_a").join(right, "row_b").select("row_a", "row_b", shared.cast("long").alias("n_shared"), sizes.cast("long").alias("_sizes"))
