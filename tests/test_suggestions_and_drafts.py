@@ -7,7 +7,7 @@ import pytest
 from sheetqc.operators.cleaning import clean
 from sheetqc.operators.profile import column_counts, proposed_columns
 from sheetqc.operators.resubmissions import similar_rows
-from sheetqc.operators.typing_errors import suggest_parents
+from sheetqc.operators.typing_errors import ids_within_one_edit, suggest_parents
 from sheetqc.plans.checks import propose_catalogue
 
 from .helpers import one_column, sheet
@@ -79,3 +79,11 @@ def test_no_similar_row_is_overlooked(spark, percent):
 def test_a_threshold_that_rows_could_slip_under_is_refused(spark):
     with pytest.raises(ValueError, match="percent"):
         similar_rows(sheet(spark, ["id", "x"], [("a", "1")]), "id", 75)
+
+
+def test_multiplied_rows_are_never_sent_to_all_tasks(spark):
+    ids = one_column(spark, ["sample_1", "sample_2"], "id").select("id")
+    rows = sheet(spark, ["id", "x", "y"], [("a", "1", "2"), ("b", "1", "2")])
+    for found in (ids_within_one_edit(ids, ids, "id"), similar_rows(rows, "id")):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
