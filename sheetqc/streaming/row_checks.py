@@ -36,10 +36,14 @@ def row_findings(spark: SparkSession, sink: str) -> DataFrame:
 
 def start_row_checks(spark: SparkSession, sources: Mapping[str, str], schemas: Mapping[str, StructType],
                      specs: Mapping[str, list[ColumnSpec]], contexts: Mapping[str, DataFrame], sink: str,
-                     checkpoint: str, habitat: str = "all", available_now: bool = True) -> StreamingQuery:
-    """Start the streaming checks of the sampling sheets ``sources`` (alias -> landing folder)."""
+                     checkpoint: str, habitat: str = "all", available_now: bool = True,
+                     files_per_batch: int = 1) -> StreamingQuery:
+    """Start the streaming checks of the sampling sheets ``sources`` (alias -> landing folder).
+
+    The checks are planned anew for every batch, so large deliveries should be read many files at a time.
+    """
     rules = select_rules(logsheet_rules(habitat), LOCAL_RULES, local_only=True)
-    streams = {a: landing_stream(spark, p, schemas[a]) for a, p in sources.items()}
+    streams = {a: landing_stream(spark, p, schemas[a], files_per_batch) for a, p in sources.items()}
     findings = validate(streams, rules, specs, contexts)
     writer = (
         findings.writeStream.format("parquet")
