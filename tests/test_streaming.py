@@ -3,7 +3,7 @@ import datetime
 from pyspark.sql import functions as F
 
 from sheetqc.plans.quality_control import filter_sheets
-from sheetqc.streaming.filter_cascade import cascade_status, start_filter_cascade
+from sheetqc.streaming.filter_cascade import KEY_GROUPS, cascade_status, start_filter_cascade
 from sheetqc.streaming.row_checks import landing_stream, row_findings, start_row_checks
 
 T = [datetime.datetime(2024, 5, d) for d in range(1, 5)]
@@ -53,3 +53,28 @@ def test_row_checks_count_late_and_repeated_deliveries_once(spark, tmp_path):
     query.awaitTermination()
     found = row_findings(spark, str(tmp_path / "findings")).where("diagnosis like 'ship_date_after%'")
     assert sorted(r["row"] for r in found.collect()) == [1, 1, 2]
+
+
+def test_cascade_keeps_a_bounded_number_of_states(spark, tmp_path):
+    keys = [(i, "S1", T[0], f"sample {i}") for i in range(1, 2001)]
+    sampling = spark.createDataFrame([(*k, "2021-01-01") for k in keys], S_SCHEMA)
+    measured = spark.createDataFrame([(*k, "7") for k in keys], M_SCHEMA)
+    streams = []
+    for name, df in (("ws", sampling), ("wm", measured)):
+        _land(df, str(tmp_path / name))
+        streams.append({"water": landing_stream(spark, str(tmp_path / name), df.schema)})
+    q = start_filter_cascade(spark, *streams, "2024-01-01", str(tmp_path / "events"), str(tmp_path / "checkpoint"))
+    q.awaitTermination()
+    assert max(p["stateOperators"][0]["numRowsTotal"] for p in q.recentProgress if p["stateOperators"]) <= KEY_GROUPS
+    assert cascade_status(spark, str(tmp_path / "events")).where("not blanked").count() == 2000
+
+
+def test_row_checks_read_a_delivery_of_several_files_at_once(spark, tmp_path):
+    rows = [(i, "S1", T[i % 4], "2021-05-02", "2021-05-01") for i in range(1, 13)]
+    landed = spark.createDataFrame(rows, "_row long, _site string, _loaded_at timestamp, samp_store_date string, ship_date string")
+    landed.repartition(6).write.parquet(str(tmp_path / "landing"))
+    contexts = {"water": spark.createDataFrame([], "_site string, _ctx_site_id string, _ctx_tot_depth string")}
+    query = start_row_checks(spark, {"ws": str(tmp_path / "landing")}, {"ws": landed.schema}, {}, contexts,
+                             str(tmp_path / "findings"), str(tmp_path / "checkpoint"), habitat="water", files_per_batch=6)
+    query.awaitTermination()
+    assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [12]
