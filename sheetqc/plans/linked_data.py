@@ -96,11 +96,11 @@ def n_triples(found: DataFrame) -> DataFrame:
 
 
 def uplift_to_triples(spark: SparkSession, data_dir: str, threshold: str = DEFAULT_THRESHOLD) -> DataFrame:
-    """Filter and repair the workspace's sheets and write them as statements, also as N-Triples files."""
+    """Filter and repair the workspace's sheets and write them as statements, also as gzipped N-Triples files."""
     ws = open_workspace(spark, data_dir)
     out = run_dir(spark, "uplift_to_triples")
     filtered = {a: df.drop(BLANKED) for a, df in run_filter(ws, threshold, f"{out}/filtered").items()}
     write_table(statements(filtered, ws), f"{out}/statements")
     found = spark.read.parquet(f"{out}/statements")
-    n_triples(found).write.text(f"{out}/n-triples")
+    n_triples(found).write.option("compression", "gzip").text(f"{out}/n-triples")
     return found
