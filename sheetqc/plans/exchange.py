@@ -26,17 +26,14 @@ def round_trip_differences(source: DataFrame, path: str) -> DataFrame:
     """
     spark = source.sparkSession
     cols = sheet_columns(source)
+    # Rows meet by their place in the sheet, and only a digest of their cells travels there.
+    cells = F.sha2(F.to_json(F.array(*[F.coalesce(qcol(c), F.lit("")) for c in cols])), 256)
     write_sheet_csv(source, path, cols)
-    back = sheet_positions(read_sheet_csv(spark, path, cols))
-    src = number_rows(source.select("_row", "_site", *cols), name="_sheet_pos")
-    a = src.select("_site", "_sheet_pos", *[F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(f"s_{i}") for i, c in enumerate(cols)])
-    b = back.select("_site", "_sheet_pos", *[F.col(f"`{c}`").alias(f"r_{i}") for i, c in enumerate(cols)],
-                    F.lit(True).alias("_back"))
-    j = a.withColumn("_src", F.lit(True)).join(b, ["_site", "_sheet_pos"], "full")
-    same = F.lit(True)
-    for i in range(len(cols)):
-        same = same & F.col(f"s_{i}").eqNullSafe(F.col(f"r_{i}"))
-    differs = F.col("_src").isNull() | F.col("_back").isNull() | ~same
+    read = read_sheet_csv(spark, path, cols)
+    back = sheet_positions(read.select("_site", "_file", "_pos", cells.alias("_back")))
+    a = number_rows(source.select("_row", "_site", cells.alias("_src")), name="_sheet_pos")
+    j = a.join(back, ["_site", "_sheet_pos"], "full")
+    differs = ~F.col("_src").eqNullSafe(F.col("_back"))
     return j.agg(F.count_if(F.col("_src").isNotNull()).alias("rows"), F.count_if(differs).alias("differing_rows"))
 
 

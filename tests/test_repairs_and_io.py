@@ -108,3 +108,10 @@ def test_changed_cells_in_place_equal_join_based(spark, data_root):
         joined = changed_cells(clean(ws.sheets[a]), v, a)
         fused = changed_cells_in_place(a, ws.sheets[a], logsheet_rules("all"), ws.specs, ws.contexts())
         assert sorted(map(tuple, fused.collect())) == sorted(map(tuple, joined.collect()))
+
+
+def test_exported_rows_are_compared_by_digests(spark, out_dir):
+    raw = sheet(spark, ["a", "b"], [("1", 'say "x"'), ("", None), (" 2 ", "two\nlines")])
+    found = round_trip_differences(raw, f"{out_dir}/digests")
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("sha2(") == 2
+    assert tuple(found.first()) == (3, 0)
