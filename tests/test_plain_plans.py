@@ -6,3 +6,11 @@ from sheetqc.functions import text
 def test_stripping_names_its_text_once_and_knows_all_white_space():
     assert text.strip_sql("cell").count("cell") == 1
     assert set(text.SPACES) == {c for c in map(chr, range(0x110000)) if c.isspace()}
+
+
+def test_lists_and_ranges_are_split_once():
+    from sheetqc.functions import sql
+    from sheetqc.operators.repairs import term_list_repair
+
+    assert term_list_repair("cell", "[ENVO", "x").count("split(") == 1
+    assert sql.range_ok("cell").count("split(") == 1
