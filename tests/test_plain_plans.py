@@ -14,3 +14,13 @@ def test_lists_and_ranges_are_split_once():
 
     assert term_list_repair("cell", "[ENVO", "x").count("split(") == 1
     assert sql.range_ok("cell").count("split(") == 1
+
+
+def test_repairs_of_a_cell_are_evaluated_once(spark):
+    from sheetqc.operators.validate import winning_repairs
+    from sheetqc.plans.rulepack import logsheet_rules
+    from tests.helpers import sheet
+
+    observatory = sheet(spark, ["organization_edmoid"], [("1;2",)])
+    _, winners = winning_repairs("wo", observatory, logsheet_rules("water"), None, None)
+    assert winners["organization_edmoid"].count("array_join") == 1
