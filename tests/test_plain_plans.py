@@ -24,3 +24,12 @@ def test_repairs_of_a_cell_are_evaluated_once(spark):
     observatory = sheet(spark, ["organization_edmoid"], [("1;2",)])
     _, winners = winning_repairs("wo", observatory, logsheet_rules("water"), None, None)
     assert winners["organization_edmoid"].count("array_join") == 1
+
+
+def test_bad_rows_and_clean_rows_are_told_apart_in_one_join(spark):
+    from sheetqc.plans.quality_control import clean_or_quarantined
+    from tests.helpers import sheet
+
+    bad = spark.createDataFrame([("S1", 2, 1, ["date error"])], "_site string, _row long, n_findings long, reasons array<string>")
+    split = clean_or_quarantined(sheet(spark, ["a"], [("x",), ("y",)]), bad)
+    assert sorted((r["a"], r["rows"], r["reasons"]) for r in split.collect()) == [("x", "clean", None), ("y", "quarantine", ["date error"])]
