@@ -73,6 +73,29 @@ def test_upsert_replaces_inserts_and_is_idempotent(spark, out_dir):
     assert (counts["rows"], counts["changed_cells"]) == (3, 1)
 
 
+def test_merges_replace_only_files_with_addressed_rows(spark, out_dir):
+    table = CuratedTable(spark, f"{out_dir}/by_file")
+    table.merge(sheet(spark, ["c"], [("a",), ("b",)]).coalesce(1))
+    first = set(table.files())
+    late = sheet(spark, ["c"], [("x",), ("y",)], start=10).coalesce(1)
+    table.merge(late)
+    second = set(table.files()) - first
+    table.merge(late)
+    assert first <= set(table.files()) and not second & set(table.files())
+    table.merge(sheet(spark, ["c", "d"], [("B", "new")], start=2))
+    assert not first & set(table.files())
+    assert sorted((r["_row"], r["c"], r["d"]) for r in table.current().collect()) == [
+        (1, "a", None), (2, "B", "new"), (10, "x", None), (11, "y", None)]
+
+
+def test_changed_cells_are_counted_where_rows_or_cells_are_missing(spark):
+    before = sheet(spark, ["c", "d", "e"], [("a", None, "1"), ("b", "q", "1")])
+    after = sheet(spark, ["c", "d", "e"], [("a", "p", "1"), ("b", None, "1"), ("new", None, "1")])
+    counts = changed_cell_count(before, after).first()
+    assert (counts["rows"], counts["changed_cells"]) == (3, 4)
+    assert tuple(changed_cell_count(after, after).first()) == (3, 0)
+
+
 def test_repair_in_place_equals_join_based_repairs(spark, data_root):
     import os
 
