@@ -68,8 +68,8 @@ def csv_quality_control(ws: Workspace, csv_root: str, columns: Mapping[str, list
 
     Lands the sheets under ``csv_root`` (see :func:`ingest_logsheets`) and checks and repairs them with
     the catalogue and lookup tables of ``ws``. Besides the outputs of the whole job, ``out_dir`` gets the
-    filtered sheets (``filtered_csv/``) and the repaired ones (``repaired_csv/``, a file for each table
-    and site) as headed CSV. Returns alias -> repaired sheet as read back from its files, ``_row`` being
+    filtered sheets (``filtered_csv/``) and the repaired ones (``repaired_csv/``) as gzipped headed CSV, a
+    file for each table and site. Returns alias -> repaired sheet as read back from its files, ``_row`` being
     the position of a record in its file.
     """
     check_threshold(threshold)
@@ -80,7 +80,7 @@ def csv_quality_control(ws: Workspace, csv_root: str, columns: Mapping[str, list
     for a, cols in columns.items():
         name = SHEETS[a].name
         stages = read_sheets(ws.spark, {s: f"{out_dir}/{s}/{name}" for s in ("filtered", "transformed")})
-        write_sheet_csv(stages["filtered"].drop(BLANKED), f"{out_dir}/filtered_csv/{name}", cols)
+        write_sheet_csv(stages["filtered"].drop(BLANKED), f"{out_dir}/filtered_csv/{name}", cols, one_file_per_site=True)
         write_sheet_csv(stages["transformed"], f"{out_dir}/repaired_csv/{name}", cols, one_file_per_site=True)
         repaired[a] = ingest_sheet(ws.spark, f"{out_dir}/repaired_csv/{name}", cols)
     return repaired

@@ -1,9 +1,12 @@
+import glob
+import gzip
+
 from pyspark.sql import functions as F
 
 from sheetqc.operators.repairs import apply_repairs, changed_cells
 from sheetqc.plans.exchange import round_trip_differences
 from sheetqc.plans.upsert import CuratedTable, changed_cell_count
-from sheetqc.sources.csv import ingest_sheet, write_sheet_csv
+from sheetqc.sources.csv import gather_sites, ingest_sheet, write_sheet_csv
 
 from .helpers import sheet
 
@@ -60,6 +63,25 @@ def test_landing_numbers_records_per_file(spark, out_dir):
     assert landed == [("S1", 1, "a", "1"), ("S1", 2, "", ""), ("S1", 3, "multi\nline", ""), ("S2", 1, "b", "2")]
 
 
+def test_rows_of_a_site_are_gathered_whole(spark):
+    # Cells and sites made up for the test, some of them null.
+    rows = [(None if i % 7 == 0 else f"S{i % 7}", i, None if i % 5 == 0 else f"multi\nline {i % 3}") for i in range(500)]
+    df = spark.createDataFrame(rows, "_site string, _row long, c string").repartition(5)
+    gathered = gather_sites(df)
+    assert gathered.schema == df.schema
+    found = gathered.withColumn("part", F.spark_partition_id()).collect()
+    assert sorted((r["_row"], r["_site"], r["c"]) for r in found) == sorted((i, s, c) for s, i, c in rows)
+    assert len({(r["_site"], r["part"]) for r in found}) == 7
+
+
+def test_a_site_is_one_gzipped_file_in_row_order(spark, out_dir):
+    df = sheet(spark, ["c"], [(f"cell {i}",) for i in range(300)]).repartition(6, "c")
+    write_sheet_csv(df, f"{out_dir}/csv", ["c"], one_file_per_site=True)
+    [file] = glob.glob(f"{out_dir}/csv/_site=S1/*.csv*")
+    with gzip.open(file, "rt") as lines:
+        assert lines.read().splitlines() == ["c", *(f"cell {i}" for i in range(300))]
+
+
 def test_upsert_replaces_inserts_and_is_idempotent(spark, out_dir):
     table = CuratedTable(spark, f"{out_dir}/curated")
     table.merge(sheet(spark, ["c"], [("a",), ("b",)]))
