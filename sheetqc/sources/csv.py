@@ -53,7 +53,7 @@ def gather_sites(rows: DataFrame) -> DataFrame:
     """``rows`` dealt out so that all rows of a ``_site`` are in one partition.
 
     Rows of a site travel together as Parquet, as the cells of a column are much alike: this moves about a
-    fifth of the bytes that single rows take.
+    third of the bytes that single rows take.
     """
     blocks = rows.mapInArrow(_site_blocks, "_site string, rows binary")
     return blocks.repartition("_site").mapInArrow(_block_rows, rows.schema)
